@@ -39,12 +39,12 @@ def epoch_ms_to_ntz(ms) -> Column:
 
 def lenient_double(text) -> Column:
     """Text to double; anything that does not convert gives NULL, 'NaN' gives NaN."""
-    return F.try_cast(F.trim(col(text)), "double")
+    return F.trim(col(text)).try_cast("double")
 
 
 def lenient_long(text) -> Column:
     """Text to bigint; anything that does not convert gives NULL."""
-    return F.try_cast(F.trim(col(text)), "bigint")
+    return F.trim(col(text)).try_cast("bigint")
 
 
 def is_decimal_text(text) -> Column:

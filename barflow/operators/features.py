@@ -43,15 +43,13 @@ def with_sequence(
     features: Sequence[Feature],
     keys: Sequence[str] = ("symbol",),
     order: Sequence[str] | None = None,
+    reach: int = max(HORIZON, LONG_MA),
 ) -> DataFrame:
-    """Add windowed ``features`` per key; ``order`` defaults to time, then all columns."""
+    """Add windowed ``features`` per key; ``order`` defaults to time, then all columns.
+
+    ``reach`` bounds how far any of the features looks back or ahead.
+    """
     order = list(order) if order is not None else bar_order(df, keys=keys)
-    reach = 1
-    for f in features:
-        for rows in (HORIZON, SHORT_MA, LONG_MA):
-            if f.name.endswith(str(rows)):
-                reach = max(reach, rows)
-    reach = max(reach, HORIZON, LONG_MA)
     return add_sequence_features(df, list(keys), order, list(features), reach=reach)
 
 

@@ -42,7 +42,7 @@ def _cast_fill(df: DataFrame, name: str, value: Column) -> Column:
     """A mean as a fill of the column's type; integral means are truncated toward zero."""
     dtype = _dtype(df, name)
     if isinstance(dtype, INTEGRAL_TYPES):
-        return F.try_cast(value, dtype)
+        return value.try_cast(dtype)
     return value.cast(dtype)
 
 

@@ -114,33 +114,41 @@ def row_numbers(
     time_col: str,
     tiebreak: Sequence[str | Column],
     name: str = "time_index",
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Number all rows 1..n by ``time_col`` then ``tiebreak``, as one sequence.
+    """Number rows 1..n (per key) by ``time_col`` then ``tiebreak``, as one sequence.
 
-    Only rows sharing one ``time_col`` value meet in one window partition.
+    Only rows sharing one key and one ``time_col`` value meet in one window
+    partition; offsets come from :func:`cumulative_counts`.  Rows with a NULL
+    ``time_col`` are not numbered.
     """
-    offsets = cumulative_counts(df, time_col).select(time_col, F.col("rows_before").alias("__offset"))
-    w = Window.partitionBy(time_col).orderBy(*_order_cols(tiebreak))
+    keys = list(keys)
+    offsets = cumulative_counts(df, time_col, keys).select(*keys, time_col, F.col("rows_before").alias("__offset"))
+    w = Window.partitionBy(*keys, time_col).orderBy(*_order_cols(tiebreak))
     return (
-        df.join(offsets, time_col)
+        df.join(offsets, [*keys, time_col])
         .withColumn(name, (F.col("__offset") + F.row_number().over(w)).cast("bigint"))
         .drop("__offset")
     )
 
 
-def cumulative_counts(df: DataFrame, time_col: str) -> DataFrame:
-    """Per distinct ``time_col`` value: rows strictly before it and rows up to it."""
-    counts = df.groupBy(time_col).agg(F.count(F.lit(1)).alias("rows_at"))
+def cumulative_counts(df: DataFrame, time_col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key and distinct ``time_col`` value: ``rows_at`` it and ``rows_before`` it.
+
+    The prefix sums run per key over days (one row per day) and within each
+    day over its distinct values, so no window partition grows with the data.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("rows_at"))
     with_day = counts.withColumn("__day", F.to_date(F.col(time_col)))
-    days = with_day.groupBy("__day").agg(F.sum("rows_at").alias("__day_n"))
+    days = with_day.groupBy(*keys, "__day").agg(F.sum("rows_at").alias("__day_n"))
+    before_day = Window.partitionBy(*keys).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     day_offsets = days.select(
-        "__day",
-        F.coalesce(
-            F.sum("__day_n").over(Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__day_offset"),
+        *keys, "__day", F.coalesce(F.sum("__day_n").over(before_day), F.lit(0)).alias("__day_offset")
     )
-    in_day = Window.partitionBy("__day").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
-    return with_day.join(day_offsets, "__day").select(
+    in_day = Window.partitionBy(*keys, "__day").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+    return with_day.join(day_offsets, [*keys, "__day"]).select(
+        *keys,
         time_col,
         "rows_at",
         (F.col("__day_offset") + F.coalesce(F.sum("rows_at").over(in_day), F.lit(0))).alias("rows_before"),

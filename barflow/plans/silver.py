@@ -30,7 +30,7 @@ def bronze_to_silver(bronze: DataFrame, keys: Sequence[str] = ("symbol",)) -> Da
     """Scheduled Silver rows of ``bronze``, per key, in Silver column order."""
     keys = list(keys)
     filled = impute_mean(bronze, [c for c in BAR_NUMERIC if c in bronze.columns], keys)
-    bars = filled.drop(*[c for c in LANDING_COLUMNS if c in filled.columns]).distinct()
+    bars = filled.drop(*[c for c in LANDING_COLUMNS if c in filled.columns and c not in keys]).distinct()
     with_features = feat.silver_features(bars, keys=keys)
     refilled = impute_mean(with_features, numeric_columns(with_features, exclude=keys), keys)
     extra = [c for c in refilled.columns if c not in SILVER_COLUMNS]
@@ -44,7 +44,7 @@ def silver_notebook(bronze: DataFrame, keys: Sequence[str] = ("symbol",), checkp
     to the session's checkpoint folder, so each step scans its input once.
     """
     keys = list(keys)
-    bars = bronze.drop(*[c for c in LANDING_COLUMNS if c in bronze.columns])
+    bars = bronze.drop(*[c for c in LANDING_COLUMNS if c in bronze.columns and c not in keys])
 
     def settle(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if checkpoint else df

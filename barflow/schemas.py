@@ -169,3 +169,7 @@ TABLES = {
     "prediction_log": PREDICTION_LOG,
     "events": EVENTS,
 }
+
+
+# Silver of one fetch: the fetch id in front of the Silver columns.
+FETCH_SILVER = T.StructType([T.StructField("fetch_id", L), *SILVER.fields])

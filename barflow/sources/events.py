@@ -23,7 +23,7 @@ def truncate_to_minute(ts) -> F.Column:
 def bars_from_events(events: DataFrame) -> DataFrame:
     """Bars per ``(event_type, minute)``; events with a null time, value or type are ignored."""
     k_text = F.get_json_object("props", "$.k")
-    k = F.when(k_text.rlike(INTEGER_TEXT), F.try_cast(k_text, "bigint"))
+    k = F.when(k_text.rlike(INTEGER_TEXT), k_text.try_cast("bigint"))
     even = (F.col("user_id") % 2) == 0
     trades = events.filter(F.col("ts").isNotNull() & F.col("value").isNotNull() & F.col("event_type").isNotNull()).select(
         F.col("event_type").alias("symbol"),
