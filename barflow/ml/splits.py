@@ -225,7 +225,7 @@ def purged_split(split_frame: DataFrame, purge_rows: int = 10, keys: Sequence[st
     kept_train = (
         numbered.join(sizes, keys).filter(F.col("__pos") <= F.col("__n") - purge_rows).drop("__pos", "__n")
     )
-    return kept_train.unionByName(split_frame.filter(F.col("split") != "train"))
+    return kept_train.unionByName(split_frame.filter(F.col("split") != "train")).select(*split_frame.columns)
 
 
 def approx_split_cut(usable: DataFrame, ratio=TRAIN_RATIO, accuracy: int = 10_000) -> DataFrame:
