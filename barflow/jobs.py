@@ -459,3 +459,91 @@ def score_and_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_log_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, log_after = _score_and_log(spark, tables_dir, "prediction_log_append")
     return log_after
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job runs its query until the input available now is processed,
+# then starts it again from the same checkpoint, as a restart would; the
+# second run finds nothing new.  The result is read from the sink.
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str):
+    from barflow.streaming.ingest import table_stream
+
+    return table_stream(spark, tables_dir, name, schemas.TABLES[name])
+
+
+def _run_twice(start) -> None:
+    from barflow.streaming.ingest import run_available
+
+    for _ in range(2):
+        started = start()
+        for query in started if isinstance(started, list) else [started]:
+            run_available(query)
+
+
+def stream_bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze and quarantine kept current from a stream of landed responses."""
+    from barflow.streaming import ingest
+
+    paths = ingest.StreamPaths(new_run_dir(spark, "stream_bronze_ingest"))
+    _run_twice(lambda: ingest.start_bronze_ingest(_stream(spark, tables_dir, "fetch_responses"), paths))
+    return ingest.bronze_table(spark, paths)
+
+
+def stream_silver_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed fetch turned into Silver on its own and appended to history once."""
+    from barflow.streaming import ingest
+
+    paths = ingest.StreamPaths(new_run_dir(spark, "stream_silver_batches"))
+    _run_twice(lambda: ingest.start_silver_batches(spark, _stream(spark, tables_dir, "fetch_responses"), paths))
+    return ingest.silver_history_table(spark, paths)
+
+
+def stream_bar_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bars with replayed copies dropped, exactly once."""
+    from barflow.streaming import ingest
+
+    paths = ingest.StreamPaths(new_run_dir(spark, "stream_bar_dedup"))
+    _run_twice(lambda: ingest.start_bar_dedup(_stream(spark, tables_dir, "kline_bars"), paths))
+    return spark.read.schema(schemas.KLINE_BARS).parquet(paths.table("bars"))
+
+
+def stream_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume per symbol kept current as bars land, late bars included."""
+    from barflow.streaming import ingest
+
+    paths = ingest.StreamPaths(new_run_dir(spark, "stream_daily_volume"))
+    _run_twice(lambda: ingest.start_daily_volume(_stream(spark, tables_dir, "kline_bars"), paths))
+    return ingest.daily_volume_table(spark, paths)
+
+
+def stream_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features on arriving bars per symbol, continued across fetches, late bars dropped."""
+    from barflow.streaming import features as stream_feat
+    from barflow.streaming.ingest import StreamPaths
+
+    paths = StreamPaths(new_run_dir(spark, "stream_features"))
+    _run_twice(lambda: stream_feat.start_stream_features(spark, _stream(spark, tables_dir, "kline_bars"), paths))
+    return stream_feat.counted_features(spark, paths)
+
+
+def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests answered and logged as they arrive, each exactly once."""
+    from barflow.streaming import scoring
+    from barflow.streaming.ingest import StreamPaths
+
+    pipeline = _served_pipeline(spark, tables_dir, "stream_scoring")
+    paths = StreamPaths(new_run_dir(spark, "stream_scoring"))
+    _run_twice(
+        lambda: scoring.start_stream_scoring(
+            spark,
+            _stream(spark, tables_dir, "prediction_requests"),
+            pipeline,
+            users(spark, tables_dir),
+            read_table(spark, tables_dir, "prediction_log"),
+            paths,
+        )
+    )
+    return scoring.replies_table(spark, paths)

@@ -22,19 +22,13 @@ from barflow import schemas
 from barflow.operators.integrity import greatest_per_key, new_keys_only
 from barflow.operators.sequence import row_numbers
 from barflow.plans.silver import bronze_to_silver
+from barflow.sources.paths import path_exists
 from barflow.sources.payloads import accepted_bars, rejected_payloads
 from barflow.sources.tables import read_by_day, write_by_day
 
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def ingest_bronze(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted bars as the Bronze table and rejects to the quarantine; return Bronze."""
     parsed = responses.persist()
@@ -63,7 +57,7 @@ def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) ->
     """
     history_path = f"{workspace}/history"
     pending = responses
-    if _exists(spark, history_path):
+    if path_exists(spark, history_path):
         done = spark.read.parquet(history_path).select("fetch_id").distinct()
         pending = responses.join(done, "fetch_id", "left_anti")
     pending = pending.persist()
@@ -87,7 +81,7 @@ def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) ->
             written.write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(history_path)
     finally:
         pending.unpersist()
-    if not _exists(spark, history_path):
+    if not path_exists(spark, history_path):
         return spark.createDataFrame([], schemas.FETCH_SILVER)
     return spark.read.parquet(history_path).drop("batch")
 
