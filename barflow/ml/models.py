@@ -86,7 +86,6 @@ def gradient_boosted_trees(max_iter: int = 100, max_depth: int = 6, step_size: f
         maxDepth=max_depth,
         stepSize=step_size,
         seed=seed,
-        cacheNodeIds=True,
     )
 
 

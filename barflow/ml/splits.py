@@ -103,14 +103,23 @@ def kth_time(usable: DataFrame, k: int, time_col: str = "open_time"):
 
 
 def split_by_time(usable: DataFrame, ratio=TRAIN_RATIO, fail_on_empty: bool = True) -> TimeSplit:
-    """Train is every row strictly before the time of the k-th row; that time and later is test."""
-    n = usable.count()
-    k = split_size(n, _ratio_fraction(ratio))
-    if k < 1:
-        if fail_on_empty:
-            raise SplitError(f"cannot split {n} usable rows: k = {k}")
-        return TimeSplit(usable.withColumn("split", F.lit(None).cast("string")), n, k, None)
-    cut = kth_time(usable, k)
+    """Train is every row strictly before the time of the k-th row; that time and later is test.
+
+    One pass counts rows per distinct time; ``n``, ``k`` and the cut all come
+    from that small table.
+    """
+    counts = cumulative_counts(usable, "open_time").persist()
+    try:
+        n = counts.agg(F.sum("rows_at")).first()[0] or 0
+        k = split_size(n, _ratio_fraction(ratio))
+        if k < 1:
+            if fail_on_empty:
+                raise SplitError(f"cannot split {n} usable rows: k = {k}")
+            return TimeSplit(usable.withColumn("split", F.lit(None).cast("string")), n, k, None)
+        hit = counts.filter((F.col("rows_before") < k) & (F.col("rows_before") + F.col("rows_at") >= k))
+        cut = hit.agg(F.min("open_time")).first()[0]
+    finally:
+        counts.unpersist()
     frame = usable.withColumn("split", F.when(F.col("open_time") < F.lit(cut), "train").otherwise("test"))
     return TimeSplit(frame, n, k, cut)
 

@@ -93,11 +93,12 @@ def prepare_training_sets(
     returned sets are read back from those copies.
     """
     scaled, scaler, audit = split_and_scale(spark, history, features, ratio, strict)
-    scaled.filter(F.col("split") == "train").write.mode("overwrite").parquet(f"{out_dir}/train")
-    scaled.filter(F.col("split") == "test").write.mode("overwrite").parquet(f"{out_dir}/test")
+    # One write, partitioned into the train and test sets.
+    scaled.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/sets")
     scaler.write().overwrite().save(f"{out_dir}/scaler")
-    train = spark.read.parquet(f"{out_dir}/train")
-    test = spark.read.parquet(f"{out_dir}/test")
+    written = spark.read.parquet(f"{out_dir}/sets")
+    train = written.filter(F.col("split") == "train")
+    test = written.filter(F.col("split") == "test")
     return PreparedSets(train, test, scaler, audit, list(features))
 
 
