@@ -68,3 +68,8 @@ def ntz_epoch_seconds(ts) -> Column:
 def zoned_epoch_seconds(ts) -> Column:
     """Seconds since the epoch of a zoned timestamp (independent of the session zone)."""
     return F.unix_micros(col(ts)) / 1e6
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive datetime, independent of any time zone setting."""
+    return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")

@@ -144,11 +144,24 @@ def bronze_partitioned_write_job(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- Silver and history
 
 
+def _staging(spark: SparkSession, folder: str):
+    """A stage function: write a frame once below ``folder`` and continue from the written copy."""
+    counter = iter(range(1_000_000))
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = f"{folder}/stage-{next(counter)}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return stage
+
+
 def bronze_to_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled Silver per symbol, written partitioned by day and read back."""
-    path = new_run_dir(spark, "bronze_to_silver") + "/silver"
-    write_by_day(silver.bronze_to_silver(bars(spark, tables_dir)), path)
-    return spark.read.schema(schemas.SILVER).parquet(path).select(*schemas.SILVER_COLUMNS)
+    run = new_run_dir(spark, "bronze_to_silver")
+    rows = silver.bronze_to_silver(bars(spark, tables_dir), stage=_staging(spark, f"{run}/staging"))
+    write_by_day(rows, f"{run}/silver")
+    return spark.read.schema(schemas.SILVER).parquet(f"{run}/silver").select(*schemas.SILVER_COLUMNS)
 
 
 def silver_notebook_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.columns import ntz_epoch_seconds
+from barflow.functions.columns import ntz_epoch_seconds, ntz_literal
 from barflow.operators.sequence import cumulative_counts, row_numbers
 from barflow.schemas import LABEL, MODEL_FEATURES
 
@@ -120,7 +120,7 @@ def split_by_time(usable: DataFrame, ratio=TRAIN_RATIO, fail_on_empty: bool = Tr
         cut = hit.agg(F.min("open_time")).first()[0]
     finally:
         counts.unpersist()
-    frame = usable.withColumn("split", F.when(F.col("open_time") < F.lit(cut), "train").otherwise("test"))
+    frame = usable.withColumn("split", F.when(F.col("open_time") < ntz_literal(cut), "train").otherwise("test"))
     return TimeSplit(frame, n, k, cut)
 
 

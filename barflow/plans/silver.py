@@ -12,7 +12,7 @@ The taker ratio is added last and never cleaned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,25 @@ from barflow.schemas import BAR_NUMERIC, SILVER_COLUMNS
 LANDING_COLUMNS = ("ignore", "fetch_id", "ingested_at")
 
 
-def bronze_to_silver(bronze: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Scheduled Silver rows of ``bronze``, per key, in Silver column order."""
+def bronze_to_silver(
+    bronze: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Scheduled Silver rows of ``bronze``, per key, in Silver column order.
+
+    The second fill needs the means of the derived columns, so the feature
+    table is read twice (once for the means, once for the rows).  ``stage``,
+    when given, materialises it once (for example by writing it to a
+    staging folder and reading it back) so the scan, fill, deduplication and
+    windows run a single time.
+    """
     keys = list(keys)
     filled = impute_mean(bronze, [c for c in BAR_NUMERIC if c in bronze.columns], keys)
     bars = filled.drop(*[c for c in LANDING_COLUMNS if c in filled.columns and c not in keys]).distinct()
     with_features = feat.silver_features(bars, keys=keys)
+    if stage is not None:
+        with_features = stage(with_features)
     refilled = impute_mean(with_features, numeric_columns(with_features, exclude=keys), keys)
     extra = [c for c in refilled.columns if c not in SILVER_COLUMNS]
     return refilled.select(*extra, *[c for c in SILVER_COLUMNS if c in refilled.columns])
