@@ -251,6 +251,11 @@ def revised_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing minutes and outages of each symbol's landed series, per day."""
+    return reports.gap_report(bars(spark, tables_dir))
+
+
 def hourly_close_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_close_report(history(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import ntz_epoch_seconds, zoned_epoch_seconds
+from barflow.operators.sequence import Feature, add_sequence_features, lag_of
 
 HISTORY_NUMERIC = [
     "open",
@@ -175,3 +176,29 @@ def prediction_activity_by_user(log: DataFrame, users: DataFrame) -> DataFrame:
     return per_user.join(users.select("id", "username"), per_user.user_id == users.id).select(
         "id", "username", "predictions", "first_at", "last_at", "avg_predicted_price"
     )
+
+
+def gap_report(bars: DataFrame) -> DataFrame:
+    """Per symbol and day: distinct minutes, gaps before them, missing minutes and the longest gap.
+
+    A gap ends at a bar whose previous distinct minute of the same symbol is
+    more than one minute earlier; it is counted on the day of the bar that
+    ends it.  Offsets of the features count rows, so these gaps are how far
+    beyond ten minutes a label can lie.
+    """
+    minutes = bars.select("symbol", "open_time").filter(F.col("open_time").isNotNull()).distinct()
+    with_prev = add_sequence_features(
+        minutes, ["symbol"], ["open_time"], [Feature("__prev", "back", lag_of("open_time", 1))], reach=1
+    )
+    step = F.timestamp_diff("SECOND", F.col("__prev"), F.col("open_time")) / 60.0
+    missing = F.when(step > 1, step - 1)
+    return (
+        with_prev.select("symbol", day_of().alias("day"), missing.alias("__missing"))
+        .groupBy("symbol", "day")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("minutes"),
+            F.count("__missing").cast("bigint").alias("gaps"),
+            F.coalesce(F.sum("__missing"), F.lit(0.0)).alias("missing_minutes"),
+            F.coalesce(F.max("__missing"), F.lit(0.0)).alias("longest_gap_minutes"),
+        )
+    )
