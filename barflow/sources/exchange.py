@@ -1,0 +1,120 @@
+"""A Spark data source of raw exchange responses, read on executors.
+
+``spark.read.format("exchange_responses")`` returns one row per fetched
+response: ``symbol, fetch_id, status, body``, ready for
+:func:`barflow.sources.payloads.decode_bars` or the Bronze ingest.  Reading
+is split into input partitions that the executors fetch in parallel.
+
+The transport is pluggable.  ``files`` replays landed responses from a folder
+visible to every executor (local or mounted), laid out by symbol (``<path>/symbol=<SYMBOL>/*.json``, one JSON object with
+``fetch_id``, ``status`` and ``body`` per line), one input partition per file,
+so a symbol with many files is read by many tasks.  Other transports register
+a function with :func:`register_transport`.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+# Readers run in Python workers; ship this module (and its registered
+# transports) with the tasks so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SCHEMA = "symbol string, fetch_id bigint, status int, body string"
+
+Transport = Callable[[str, dict], Iterator[tuple]]
+_TRANSPORTS: dict[str, tuple[Callable[[dict], list], Transport]] = {}
+
+
+@dataclass
+class Unit(InputPartition):
+    """One unit of reading: a symbol and the location its transport reads."""
+
+    symbol: str
+    location: str
+
+
+def register_transport(name: str, plan: Callable[[dict], list], fetch: Transport) -> None:
+    """``plan(options)`` lists the units to read; ``fetch(unit, options)`` yields rows of :data:`SCHEMA`."""
+    _TRANSPORTS[name] = (plan, fetch)
+
+
+def _plan_files(options: dict) -> list:
+    root = options["path"]
+    if root.startswith("file:"):
+        root = root[len("file:") :]
+    wanted = {s for s in options.get("symbols", "").split(",") if s}
+    units = []
+    for entry in sorted(os.listdir(root)):
+        if not entry.startswith("symbol="):
+            continue
+        symbol = entry[len("symbol=") :]
+        if wanted and symbol not in wanted:
+            continue
+        folder = os.path.join(root, entry)
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".json"):
+                units.append(Unit(symbol, os.path.join(folder, name)))
+    return units
+
+
+def _fetch_files(unit: Unit, options: dict) -> Iterator[tuple]:
+    with open(unit.location, encoding="utf-8") as fh:
+        for line in fh:
+            if not line.strip():
+                continue
+            record = json.loads(line)
+            yield (unit.symbol, record.get("fetch_id"), record.get("status"), record.get("body"))
+
+
+register_transport("files", _plan_files, _fetch_files)
+
+
+class ExchangeResponsesReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+        self.transport = options.get("transport", "files")
+
+    def partitions(self):
+        plan, _ = _TRANSPORTS[self.transport]
+        return plan(self.options)
+
+    def read(self, partition: Unit):
+        _, fetch = _TRANSPORTS[self.transport]
+        yield from fetch(partition, self.options)
+
+
+class ExchangeResponses(DataSource):
+    """Raw exchange responses as a table; options: ``transport`` (default ``files``), ``path``, ``symbols``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "exchange_responses"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return ExchangeResponsesReader(dict(self.options))
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``spark.read.format("exchange_responses")`` available in this session."""
+    spark.dataSource.register(ExchangeResponses)
+
+
+def read_responses(spark: SparkSession, path: str, symbols: list[str] | None = None, transport: str = "files"):
+    """Responses of ``symbols`` (all when None) read through ``transport`` from ``path``."""
+    register(spark)
+    reader = spark.read.format("exchange_responses").option("transport", transport).option("path", path)
+    if symbols:
+        reader = reader.option("symbols", ",".join(symbols))
+    return reader.load()
