@@ -23,15 +23,18 @@ from barflow.operators.integrity import greatest_per_key, new_keys_only
 from barflow.operators.sequence import row_numbers
 from barflow.plans.silver import bronze_to_silver
 from barflow.sources.paths import path_exists
-from barflow.sources.payloads import accepted_bars, rejected_payloads
+from barflow.sources.payloads import accepted_bars, parse_bodies, rejected_payloads
 from barflow.sources.tables import read_by_day, write_by_day
 
 log = logging.getLogger(__name__)
 
 
 def ingest_bronze(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
-    """Write accepted bars as the Bronze table and rejects to the quarantine; return Bronze."""
-    parsed = responses.persist()
+    """Write accepted bars as the Bronze table and rejects to the quarantine; return Bronze.
+
+    Bodies are parsed once and kept for both outputs.
+    """
+    parsed = parse_bodies(responses).drop("body").persist()
     try:
         rejected_payloads(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         write_by_day(accepted_bars(parsed), f"{out_dir}/bronze")
@@ -60,7 +63,7 @@ def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) ->
     if path_exists(spark, history_path):
         done = spark.read.parquet(history_path).select("fetch_id").distinct()
         pending = responses.join(done, "fetch_id", "left_anti")
-    pending = pending.persist()
+    pending = parse_bodies(pending).drop("body").persist()
     try:
         first = pending.agg(F.min("fetch_id")).first()[0]
         if first is not None:
