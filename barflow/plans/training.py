@@ -280,8 +280,13 @@ def retrain_on_history(history: DataFrame, cutoffs: DataFrame | None = None, mod
     width = len(MODEL_FEATURES)
     cutoffs = cutoffs if cutoffs is not None else monthly_cutoffs(history)
     cutoffs = F.broadcast(cutoffs.select("cutoff").distinct())
-    known = history.select("open_time").join(cutoffs, F.col("open_time") < F.col("cutoff"))
-    loaded = known.groupBy("cutoff").agg(F.count(F.lit(1)).cast("bigint").alias("loaded_rows"))
+    # Rows known at each cutoff: counts per month, summed over the months before the cutoff.
+    monthly = history.groupBy(_month_start(F.col("open_time")).alias("month")).agg(F.count(F.lit(1)).alias("__n"))
+    loaded = (
+        cutoffs.join(F.broadcast(monthly), F.col("month") < F.col("cutoff"), "left")
+        .groupBy("cutoff")
+        .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("loaded_rows"))
+    )
     usable = usable_rows(history, MODEL_FEATURES).select("id", "open_time", "features", "label")
     per_cutoff = usable.join(cutoffs, F.col("open_time") < F.col("cutoff"))
     frame, table = split_by_time_per_key(per_cutoff, ["cutoff"])

@@ -95,3 +95,16 @@ def test_score_batch_uses_only_the_request_features(spark, sf001):
     assert out.count() == valid.count()
     assert out.filter(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
     assert os.path.isdir(sf001)
+
+
+def test_retrain_counts_rows_known_at_each_cutoff(spark, odd):
+    history = read_table(spark, odd, "silver_history")
+    out = training.retrain_on_history(history).collect()
+    assert out, "at least one cutoff"
+    for row in out[:6]:
+        known = history.filter(F.col("open_time") < F.lit(row["cutoff"]).cast("timestamp_ntz")).count()
+        assert row["loaded_rows"] == known
+        if row["status"] in ("empty", "too_few_rows", "train_too_small", "test_too_small", "overlap"):
+            assert row["rmse"] is None and row["mae"] is None
+        else:
+            assert 0 <= row["mae"] <= row["rmse"]
