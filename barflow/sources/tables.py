@@ -19,11 +19,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def write_by_day(df: DataFrame, path: str, time_col: str = "open_time") -> None:
     """Replace the Parquet dataset at ``path`` with ``df`` partitioned by calendar day.
 
-    Rows are clustered by day before the write so each task writes few files.
+    Rows are clustered by day with a rebalance, so each task writes few files;
+    adaptive execution splits a day that is too large for one task and merges
+    small ones.
     """
     (
         df.withColumn("day", F.to_date(F.col(time_col)))
-        .repartition("day")
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(path)
