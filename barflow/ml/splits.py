@@ -95,13 +95,6 @@ class TimeSplit:
     cut: object  # open_time of the k-th row, None when k < 1
 
 
-def kth_time(usable: DataFrame, k: int, time_col: str = "open_time"):
-    """The ``time_col`` value of the k-th row in time order (exact, from prefix counts)."""
-    cc = cumulative_counts(usable, time_col)
-    hit = cc.filter((F.col("rows_before") < k) & (F.col("rows_before") + F.col("rows_at") >= k))
-    return hit.agg(F.min(time_col)).first()[0]
-
-
 def split_by_time(usable: DataFrame, ratio=TRAIN_RATIO, fail_on_empty: bool = True) -> TimeSplit:
     """Train is every row strictly before the time of the k-th row; that time and later is test.
 

@@ -65,13 +65,6 @@ def daily_volume_by_symbol(history: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_minute(history: DataFrame, keys: Sequence[str] = ("symbol", "open_time")) -> DataFrame:
-    """One row per key: the one with the greatest ``id`` (the latest append)."""
-    cols = [c for c in history.columns if c not in keys]
-    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("id")).alias("__row"))
-    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
-
-
 def daily_volume_dedup(history: DataFrame) -> DataFrame:
     """Daily volume per symbol counting each minute once (its latest append)."""
     kept = history.groupBy("symbol", "open_time").agg(F.max_by("volume", "id").alias("volume"))

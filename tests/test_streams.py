@@ -96,3 +96,49 @@ def test_replayed_feature_batch_changes_nothing(spark, odd):
     once = snapshot()
     write(bars, 0)
     assert snapshot() == once
+
+
+def test_scoring_stream_answers_every_request_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from barflow.plans import training
+    from barflow.sources.tables import read_table
+    from barflow.streaming import scoring
+
+    out = tempfile.mkdtemp(prefix="barflow-serve-")
+    history = read_table(spark, sf001, "silver_history")
+    sets = training.prepare_training_sets(spark, history, out + "/sets", strict=False)
+    _, pipeline = training.model_roundtrip(sets, training.fit_linear(sets), out + "/pipeline")
+    users = read_table(spark, sf001, "app_users")
+    log = read_table(spark, sf001, "prediction_log")
+
+    landing = tempfile.mkdtemp(prefix="barflow-landing-")
+    files = _split_files(sf001, "prediction_requests", ["received_at", "request_id"], 3, landing)
+    paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
+
+    def start():
+        stream = _stream(spark, landing, "prediction_requests")
+        return scoring.start_stream_scoring(spark, stream, pipeline, users, log, paths)
+
+    _land(files[:1])
+    _run(start)
+    _land(files[1:])
+    _run(start)
+    _run(start)
+    replies = scoring.replies_table(spark, paths)
+    requests = read_table(spark, sf001, "prediction_requests")
+    assert replies.count() == requests.count() == replies.select("request_id").distinct().count()
+    counts = {r["outcome"]: r["requests"] for r in spark.createDataFrame(
+        [(r["status"] if r["status"] == "scored" else r["reason"],) for r in replies.collect()], "outcome string"
+    ).groupBy("outcome").agg(F.count(F.lit(1)).alias("requests")).collect()}
+    assert not compare(
+        spark.createDataFrame(sorted(counts.items()), "outcome string, requests bigint"),
+        sf001,
+        expected.load("request_rejections_by_reason"),
+    )
+    logged = scoring.log_table(spark, paths)
+    scored = replies.filter("status = 'scored'")
+    assert logged.count() == scored.count()
+    assert logged.select("id").distinct().count() == logged.count()
+    assert logged.agg(F.min("id")).first()[0] > log.agg(F.max("id")).first()[0]
+    assert scored.join(logged, scored.prediction_id == logged.id).count() == scored.count()
