@@ -153,3 +153,12 @@ def test_constant_column_has_no_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "a double, b double")
     out = {(r["col_a"], r["col_b"]): r["corr"] for r in reports.correlation_matrix(df, ["a", "b"]).collect()}
     assert out[("a", "b")] is None and out[("a", "a")] is None and out[("b", "b")] == 1.0
+
+
+def test_assemble_skips_null_and_nan_then_scales(spark):
+    from barflow.ml import models as M
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,), (float("nan"),)], "x double")
+    scaler = M.fit_scaler(df, ["x"])
+    out = sorted(r["features_scaled"][0] for r in M.with_scaled(df, scaler, ["x"]).collect())
+    assert out == pytest.approx([-1.0, 0.0, 1.0])
