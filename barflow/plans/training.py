@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -144,6 +145,17 @@ def metrics_row(model_name: str, scored: DataFrame, train_rows: int | None = Non
     return m.select(*cols, F.col("rows").alias("test_rows"), "rmse", "mae", "r2")
 
 
+def fit_all(estimators: dict, train: DataFrame) -> dict:
+    """Fit independent estimators on one cached training set, submitted side by side.
+
+    Each fit is a series of small Spark jobs; submitting them from separate
+    threads lets the scheduler use cores that one fit leaves idle.
+    """
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        futures = {name: pool.submit(est.fit, train) for name, est in estimators.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def train_forest(spark: SparkSession, history: DataFrame, out_dir: str) -> DataFrame:
     """Scheduled training run with the production random forest; one metrics row."""
     sets = prepare_training_sets(spark, history, f"{out_dir}/sets")
@@ -162,11 +174,14 @@ def compare_models(spark: SparkSession, history: DataFrame, out_dir: str) -> Dat
     sets = prepare_training_sets(spark, history, f"{out_dir}/sets")
     train = M.as_training_input(sets.train).cache()
     try:
-        fitted = {
-            "linear": M.linear_regression().fit(train),
-            "random_forest": M.random_forest().fit(train),
-            "gbt": M.gradient_boosted_trees().fit(train),
-        }
+        fitted = fit_all(
+            {
+                "linear": M.linear_regression(),
+                "random_forest": M.random_forest(),
+                "gbt": M.gradient_boosted_trees(),
+            },
+            train,
+        )
     finally:
         train.unpersist()
     rows = [metrics_row(name, predict(model, sets.test)) for name, model in fitted.items()]
@@ -201,11 +216,14 @@ def notebook_training_run(spark: SparkSession, silver: DataFrame, out_dir: str,
     test = rows.filter(F.col("split") == "test")
     try:
         train_rows = train.count()
-        fitted = {
-            "linear": M.linear_regression().fit(train),
-            "random_forest": M.random_forest().fit(train),
-            "gbt": M.gradient_boosted_trees().fit(train),
-        }
+        fitted = fit_all(
+            {
+                "linear": M.linear_regression(),
+                "random_forest": M.random_forest(),
+                "gbt": M.gradient_boosted_trees(),
+            },
+            train,
+        )
     finally:
         train.unpersist()
     M.save_pipeline(M.bundle(scaler, fitted["linear"], NOTEBOOK_FEATURES), f"{out_dir}/pipeline")
