@@ -9,8 +9,8 @@ one taken counts.
 Each micro-batch (in ``foreachBatch``):
 
 1. reads the per-symbol greatest ``open_time`` committed by earlier batches;
-2. marks late rows with a window over the batch per symbol ordered by landing
-   time (a range frame that stops before the row's own landing time);
+2. marks late rows against a running maximum over the symbol's distinct
+   landings in the batch (one row per landing), joined back to the rows;
 3. keeps the last-taken row of every minute and merges it into the table of
    counted bars, rewriting only the calendar days it touches;
 4. commits the new per-symbol maxima for the batch.
@@ -45,16 +45,23 @@ MAXIMA = T.StructType(
 
 
 def mark_late(batch: DataFrame, earlier: DataFrame, allowed_lateness_minutes: int) -> DataFrame:
-    """Add ``late``: the row's minute is too far behind what its symbol landed before it."""
-    landed = F.unix_micros(F.col("ingested_at"))
-    before_me = Window.partitionBy("symbol").orderBy(landed).rangeBetween(Window.unboundedPreceding, -1)
-    seen = batch.join(earlier, "symbol", "left").withColumn(
-        "__max_before",
-        F.greatest(F.max("open_time").over(before_me), F.col("max_open_time")),
+    """Add ``late``: the row's minute is too far behind what its symbol landed before it.
+
+    The greatest minute landed before each landing is a running maximum over
+    the batch's distinct landings of a symbol (one row each), joined back to
+    the rows, so no task holds all of a symbol's rows.
+    """
+    landings = batch.groupBy("symbol", "ingested_at").agg(F.max("open_time").alias("__landing_max"))
+    before = Window.partitionBy("symbol").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = landings.select("symbol", "ingested_at", F.max("__landing_max").over(before).alias("__batch_before"))
+    seen = (
+        batch.join(prefix, ["symbol", "ingested_at"])
+        .join(earlier, "symbol", "left")
+        .withColumn("__max_before", F.greatest(F.col("__batch_before"), F.col("max_open_time")))
     )
     limit = F.col("__max_before") - F.expr(f"INTERVAL {int(allowed_lateness_minutes)} MINUTES")
     return seen.withColumn("late", F.coalesce(F.col("open_time") < limit, F.lit(False))).drop(
-        "__max_before", "max_open_time"
+        "__max_before", "__batch_before", "max_open_time"
     )
 
 
