@@ -256,6 +256,11 @@ def gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.gap_report(bars(spark, tables_dir))
 
 
+def label_horizon_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many minutes ahead each symbol's ten-row label lies."""
+    return reports.label_horizon_report(bars(spark, tables_dir))
+
+
 def hourly_close_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_close_report(history(spark, tables_dir))
 

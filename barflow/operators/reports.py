@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import ntz_epoch_seconds, zoned_epoch_seconds
-from barflow.operators.sequence import Feature, add_sequence_features, lag_of
+from barflow.operators.sequence import Feature, add_sequence_features, lag_of, lead_of
 
 HISTORY_NUMERIC = [
     "open",
@@ -195,3 +195,28 @@ def gap_report(bars: DataFrame) -> DataFrame:
             F.coalesce(F.max("__missing"), F.lit(0.0)).alias("longest_gap_minutes"),
         )
     )
+
+
+def label_horizon_report(bars: DataFrame, horizon: int = 10) -> DataFrame:
+    """Per symbol: how many minutes ahead the ``horizon``-row label lies on its distinct minutes.
+
+    ``labelled`` counts minutes that have a label; ``mean_minutes`` and
+    ``max_minutes`` describe the distance; ``beyond_horizon`` counts labels more
+    than ``horizon`` minutes ahead, which a purge of ``horizon`` rows would not
+    fully cover.
+    """
+    minutes = bars.select("symbol", "open_time").filter(F.col("open_time").isNotNull()).distinct()
+    ahead = add_sequence_features(
+        minutes, ["symbol"], ["open_time"], [Feature("__label_time", "ahead", lead_of("open_time", horizon))], reach=horizon
+    )
+    span = F.timestamp_diff("SECOND", F.col("open_time"), F.col("__label_time")) / 60.0
+    return (
+        ahead.select("symbol", span.alias("__span"))
+        .groupBy("symbol")
+        .agg(
+            F.count("__span").cast("bigint").alias("labelled"),
+            F.avg("__span").alias("mean_minutes"),
+            F.max("__span").alias("max_minutes"),
+            F.count_if(F.col("__span") > horizon).cast("bigint").alias("beyond_horizon"),
+        )
+    )
