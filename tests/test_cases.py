@@ -162,3 +162,21 @@ def test_assemble_skips_null_and_nan_then_scales(spark):
     scaler = M.fit_scaler(df, ["x"])
     out = sorted(r["features_scaled"][0] for r in M.with_scaled(df, scaler, ["x"]).collect())
     assert out == pytest.approx([-1.0, 0.0, 1.0])
+
+
+def test_gap_report_counts_missing_minutes(spark):
+    # Minutes 0, 1, 5 and 6 on one day, then 1440 + 2 on the next (a gap across midnight).
+    rows = [bar("G", i, 10.0, minute=m) for i, m in enumerate([0, 1, 5, 6, 6, 1442])]
+    out = {r["day"].isoformat(): r for r in reports.gap_report(bars_frame(spark, rows)).collect()}
+    first, second = out["2024-01-01"], out["2024-01-02"]
+    assert (first["minutes"], first["gaps"], first["missing_minutes"], first["longest_gap_minutes"]) == (4, 1, 3.0, 3.0)
+    assert (second["minutes"], second["gaps"], second["missing_minutes"]) == (1, 1, 1435.0)
+
+
+def test_label_horizon_counts_labels_beyond_ten_minutes(spark):
+    minutes = list(range(10)) + [100] + list(range(101, 111))
+    rows = [bar("H", i, 10.0, minute=m) for i, m in enumerate(minutes)]
+    out = reports.label_horizon_report(bars_frame(spark, rows)).first()
+    assert out["labelled"] == len(minutes) - 10
+    assert out["max_minutes"] == 100.0
+    assert out["beyond_horizon"] == 10
