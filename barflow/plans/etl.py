@@ -192,14 +192,21 @@ def jdbc_roundtrip(
     history: DataFrame,
     url: str,
     table: str,
-    partitions: int = 4,
+    partitions: int | None = None,
     properties: dict | None = None,
+    rows_per_partition: int = 500_000,
 ) -> DataFrame:
-    """Append history to a database table over JDBC, then read it back split into ``partitions`` id ranges."""
+    """Append history to a database table over JDBC, then read it back split into id ranges.
+
+    Without ``partitions``, the read uses one range per ``rows_per_partition``
+    rows, at least four, so large tables are read by many tasks in parallel.
+    """
     props = dict(properties or {})
     history.write.jdbc(url, table, mode="append", properties=props)
-    bounds = history.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    bounds = history.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    if partitions is None:
+        partitions = max(4, -(-(bounds["n"] or 0) // rows_per_partition))
     back = (
         spark.read.format("jdbc")
         .option("url", url)
