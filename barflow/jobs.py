@@ -570,3 +570,12 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return scoring.replies_table(spark, paths)
+
+
+def stream_hourly_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean close by hour of day kept current from a stream of history rows."""
+    from barflow.streaming import ingest
+
+    paths = ingest.StreamPaths(new_run_dir(spark, "stream_hourly_close"))
+    _run_twice(lambda: ingest.start_hourly_close(_stream(spark, tables_dir, "silver_history"), paths))
+    return ingest.hourly_close_table(spark, paths)
