@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,74 +25,100 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 class PieceCoder:
     """Encodes texts to the piece ids of greatest total score, and decodes them."""
 
-    def __init__(self, model: bytes, cache_size: int = 400_000):
+    def __init__(self, model: bytes, cache_size: int = 1_000_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_proto=model)
         ids = range(self.library.vocab_size())
+        names = [self.library.id_to_piece(i) for i in ids]
         special = {i for i in ids if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_unused(i)}
-        bytes_of = {i: bytes([int(self.library.id_to_piece(i)[1:-1], 16)]) for i in ids if self.library.is_byte(i)}
-        self.byte_ids = {b[0]: i for i, b in bytes_of.items()}
-        self.unknown = self.library.unk_id()
+        spelled = {int(names[i][1:-1], 16): i for i in ids if self.library.is_byte(i)}
+        pieces = {names[i]: i for i in ids if i not in special and not self.library.is_byte(i)}
+        self.scores = np.array([self.library.get_score(i) for i in ids])
+        self.lengths = np.array([len(name) for name in names])
+        self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        #: A character outside all pieces scores less than any piece, and is spelled in bytes if the model has them.
+        self.unknown_score = self.scores[list(pieces.values())].min() - 10
+        self.unknown, self.spelled = self.library.unk_id(), spelled
+        for byte, i in spelled.items():
+            if byte < 128 and chr(byte) not in pieces:
+                pieces[chr(byte)], self.scores[i], self.lengths[i] = i, self.unknown_score, 1
         self.automaton = ahocorasick.Automaton()
-        self.surface = [b""] * len(ids)
-        self.surface[self.unknown] = " ⁇ ".encode()
-        least, self.by_word = 0.0, True
-        for i in ids:
-            if i in bytes_of:
-                self.surface[i] = bytes_of[i]
-            elif i not in special:
-                piece, score = self.library.id_to_piece(i), self.library.get_score(i)
-                self.automaton.add_word(piece, (len(piece), i, score))
-                self.surface[i] = piece.replace(SPACE, " ").encode()
-                self.by_word &= SPACE not in piece.lstrip(SPACE)
-                least = min(least, score)
+        for piece, i in pieces.items():
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
-        #: A character outside all pieces scores less than any piece, and is spelled in bytes.
-        self.unknown_score = least - 10
+        self.gap = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in set("".join(pieces)))
+        self.surface = [name.replace(SPACE, " ").encode() if i not in special else b"" for i, name in enumerate(names)]
+        for byte, i in spelled.items():
+            self.surface[i] = bytes([byte])
+        self.surface[self.unknown] = " ⁇ ".encode()
         self.prefix = self.library.normalize("a").startswith(SPACE)
         self.known: dict[str, bytes] = {}
         self.cache_size = cache_size
 
-    def segment(self, word: str) -> list[int]:
-        """Ids of the best segmentation of normalised text."""
-        best, back = [0.0] + [-np.inf] * len(word), [(1, -1)] * (len(word) + 1)
-        settled = 0
-
-        def settle(end: int) -> None:
-            nonlocal settled
-            while settled < end:
-                settled += 1
-                if best[settled - 1] + self.unknown_score > best[settled]:
-                    best[settled], back[settled] = best[settled - 1] + self.unknown_score, (1, -1)
-
-        for last, (length, piece, score) in self.automaton.iter(word):
-            settle(last)
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1], back[last + 1] = total, (length, piece)
-        settle(len(word))
-        ids, end = [], len(word)
-        while end:
-            length, piece = back[end]
-            end -= length
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                ids += [self.byte_ids.get(b, self.unknown) for b in reversed(word[end].encode())] if self.byte_ids else [self.unknown]
-        return ids[::-1]
-
-    def encode(self, text: str) -> np.ndarray:
-        normal = self.library.normalize(text)
-        words = _WORDS.findall(normal) if self.by_word else [normal] * bool(normal)
-        new = set(words).difference(self.known)
+    def segment(self, words: list[str]) -> list[bytes]:
+        """The best segmentation of every word, as 32-bit ids.
+
+        The automaton passes once over all words, which no piece can span.  Then the
+        words are solved side by side: step t relaxes what ends at their t-th character.
+        """
+        text = self.gap.join(words) + self.gap
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        start = np.cumsum(sizes + 1) - sizes - 1
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        single = np.delete(np.arange(len(text)), start + sizes)
+        to = np.concatenate((found[:, 0], single)) + 1
+        piece = np.concatenate((found[:, 1], np.full(len(single), -1)))
+        source = to - np.where(piece < 0, 1, self.lengths[piece])
+        score = np.where(piece < 0, self.unknown_score, self.scores[piece])
+        step = to - np.repeat(start, sizes + 1)[to - 1]
+
+        best = np.full(len(text) + 1, -np.inf)
+        best[start] = 0
+        back = np.zeros(len(text) + 1, np.int64)
+        order = np.lexsort((to, step))
+        for edges in np.split(order, np.flatnonzero(np.diff(step[order])) + 1) if len(order) else []:
+            total, end = best[source[edges]] + score[edges], to[edges]
+            first = np.flatnonzero(np.append(True, end[1:] != end[:-1]))
+            top = np.maximum.reduceat(total, first)
+            best[end[first]] = top
+            winner = np.flatnonzero(total == np.repeat(top, np.diff(np.append(first, len(end)))))[::-1]
+            back[end[winner]] = edges[winner]
+
+        chosen, word, at = [], np.flatnonzero(sizes), (start + sizes)[sizes > 0]
+        while len(word):
+            edge = back[at]
+            chosen.append((word, at, piece[edge]))
+            at = source[edge]
+            going = at > start[word]
+            word, at = word[going], at[going]
+        if not chosen:
+            return [b""] * len(words)
+        word, at, ids = (np.concatenate(column) for column in zip(*chosen, strict=True))
+        order = np.argsort(at)
+        word, at, ids = word[order], at[order], ids[order].astype(np.int32)
+        ends = np.cumsum(np.bincount(word, minlength=len(words))) * 4
+        packed = ids.tobytes()
+        out = [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        for i in np.unique(word[ids < 0]):
+            spelled = [
+                [piece] if piece >= 0 else [self.spelled.get(b, self.unknown) for b in text[end - 1].encode()] if self.spelled else [self.unknown]
+                for piece, end in zip(ids[ends[i - 1] // 4 * (i > 0) : ends[i] // 4], at[ends[i - 1] // 4 * (i > 0) : ends[i] // 4], strict=True)
+            ]
+            out[i] = np.array([x for row in spelled for x in row], np.int32).tobytes()
+        return out
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        normal = [self.library.normalize(text) for text in texts]
+        words = [_WORDS.findall(text) if self.by_word else [text] * bool(text) for text in normal]
+        new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > self.cache_size:
             self.known.clear()
-            new = set(words)
-        for word in new:
-            self.known[word] = np.array(self.segment(word), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+            new = set().union(*words)
+        new = list(new)
+        self.known.update(zip(new, self.segment(new), strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in words]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.surface.__getitem__, ids)).decode(errors="replace")
@@ -120,7 +147,13 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     """One row per document: its id and ``piece_ids``. A null or empty text has no pieces."""
 
     def convert(coder: PieceCoder, texts: pa.Array) -> pa.Array:
-        ids = [coder.encode(text.as_py() or "") for text in texts]
+        ids, part, size = [], [], 0
+        for i, text in enumerate(texts):
+            part.append(text.as_py() or "")
+            size += len(part[-1])
+            if size > 1 << 21 or i == len(texts) - 1:
+                ids += coder.encode(part)
+                part, size = [], 0
         offsets = np.cumsum([0, *map(len, ids)])
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from barflow.llm.components import connected_components
 from barflow.llm.staging import staged
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 15
 
 
@@ -60,64 +59,79 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: in
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fp long")
 
 
-def linked_fingerprints(fps: DataFrame, max_bits: int = 4, passes: int = 8, bucket_variants: int = 1 << 21) -> DataFrame:
+def _bit_labels(bits: int) -> np.ndarray:
+    """A random label of ``bits`` bits for each of the 64 positions."""
+    return np.random.default_rng(64).integers(0, 1 << bits, 64, np.int64)
+
+
+def bucket_of(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The labels of all set bits, xored: so the bucket of ``a ^ b`` is that of ``a`` xor that of ``b``."""
+    out = np.zeros(len(values), np.int64)
+    for i, label in enumerate(labels):
+        out ^= np.where(values >> np.uint64(i) & np.uint64(1), label, 0)
+    return out
+
+
+def linked_fingerprints(fps: DataFrame, max_bits: int = 4, bucket_variants: int = 1 << 22) -> DataFrame:
     """Links (``src``, ``dst``) that join all distinct values of ``fp`` within ``max_bits`` of each other.
 
-    Fingerprints that share a variant are linked to the least of them, not pair by
-    pair, which joins the same groups with fewer rows.  The variants are taken in
-    ``passes`` slices of their hash, one after the other, because all of them at
-    once would need many times the disk of the input; each slice is dealt into
-    buckets of about ``bucket_variants``, whatever the number of fingerprints.
+    Variants are dealt into buckets of about ``bucket_variants`` by a linear hash.
+    The bucket of a variant is then known from its fingerprint and its mask alone,
+    so a fingerprint travels once to each bucket that some of its variants fall
+    into, and the variants themselves are written out only there.  Fingerprints
+    that share a variant are linked to the least of them, not pair by pair.  With
+    many buckets the search runs in several passes, to bound the disk it needs.
     """
     masks = ball((max_bits + 1) // 2)
-    buckets = max(1, fps.count() * len(masks) // passes // bucket_variants)
-
-    def emit(part: int):
+    labels = _bit_labels(int(np.ceil(np.log2(max(1, fps.count() * len(masks) / bucket_variants)))))
+    groups = bucket_of(masks, labels)
+    masks, groups = masks[np.argsort(groups)], np.sort(groups)
+    kinds, first = np.unique(groups, return_index=True)
+    parts = np.split(masks, first[1:])
+    passes = -(-len(kinds) // 256)
+
+    def emit(number: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own = batch.column("fp").to_numpy(zero_copy_only=False).view(np.uint64)
-                for i in range(0, len(own), 2048):
-                    variants = own[i : i + 2048, None] ^ masks
-                    mixed = (variants * _MIX) >> np.uint64(20)
-                    at, flip = np.nonzero(mixed % np.uint64(passes) == part)
-                    bucket = (mixed[at, flip] // np.uint64(passes) % np.uint64(buckets)).astype(np.int32)
-                    order = np.argsort(bucket, kind="stable")
-                    bucket, variants, flip = bucket[order], variants[at, flip][order], flip[order].astype(np.uint16)
-                    first = np.flatnonzero(np.diff(bucket, prepend=-1))
-                    last = np.append(first[1:], len(bucket))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(bucket[first]),
-                            pa.array([variants[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
-                            pa.array([flip[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
-                        ],
-                        ["bucket", "variants", "flips"],
-                    )
+                own = batch.column("fp").to_numpy(zero_copy_only=False)
+                to = bucket_of(own.view(np.uint64), labels)[:, None] ^ kinds
+                row, column = np.nonzero(to % passes == number)
+                to = to[row, column]
+                order = np.argsort(to, kind="stable")
+                to, sent = to[order], own[row[order]]
+                start = np.flatnonzero(np.diff(to, prepend=-1))
+                blobs = [x.tobytes() for x in np.split(sent, start[1:])] if len(start) else []
+                yield pa.RecordBatch.from_arrays([pa.array(to[start]), pa.array(blobs, pa.binary())], ["bucket", "fps"])
 
         return run
 
-    def meet(table: pa.Table) -> pa.Table:
-        variants = np.frombuffer(b"".join(table["variants"].to_pylist()), np.uint64)
-        flips = np.frombuffer(b"".join(table["flips"].to_pylist()), np.uint16)
-        order = np.argsort(variants)
-        ordered = variants[order]
-        same = ordered[1:] == ordered[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        ordered, own = ordered[shared], ordered[shared] ^ masks[flips[order][shared]]
-        by_value = np.lexsort((own, ordered))
-        ordered, own = ordered[by_value], own[by_value]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
-        least = np.repeat(own[first], np.diff(np.append(first, len(own))))
-        near = (own != least) & (np.bitwise_count(own ^ least) <= max_bits)
-        links = np.unique(np.stack([own[near], least[near]], axis=1), axis=0).view(np.int64)
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
+        own = np.frombuffer(b"".join(table["fps"].to_pylist()), np.uint64)
+        at = bucket_of(own, labels)
+        own, at = own[np.argsort(at)], np.sort(at)
+        low, high = (np.searchsorted(at, kinds ^ key[0].as_py(), side) for side in ("left", "right"))
+        some = [i for i in range(len(kinds)) if low[i] < high[i]]
+        variants = np.concatenate([(own[low[i] : high[i], None] ^ parts[i]).ravel() for i in some])
+        ordered = np.sort(variants)
+        shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        if not len(shared):
+            return pa.table({"src": pa.array([], pa.int64()), "dst": pa.array([], pa.int64())})
+        place = np.minimum(np.searchsorted(shared, variants), len(shared) - 1)
+        found = np.flatnonzero(shared[place] == variants)
+        sender = np.concatenate([np.repeat(own[low[i] : high[i]], len(parts[i])) for i in some])[found]
+        place = place[found]
+        least = np.full(len(shared), np.iinfo(np.uint64).max)
+        np.minimum.at(least, place, sender)
+        near = (sender != least[place]) & (np.bitwise_count(sender ^ least[place]) <= max_bits)
+        links = np.unique(np.stack([sender[near], least[place][near]], axis=1), axis=0).view(np.int64)
         return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
     found = None
-    for part in range(passes):
-        slices = fps.select("fp").mapInArrow(emit(part), "bucket int, variants binary, flips binary")
-        links = staged(slices.groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct(), "fingerprint-links")
+    for number in range(passes):
+        sent = fps.select("fp").mapInArrow(emit(number), "bucket long, fps binary")
+        links = staged(sent.groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct(), "fingerprint-links")
         found = links if found is None else found.unionByName(links)
-    return found.distinct()
+    return found
 
 
 def near_duplicates(
