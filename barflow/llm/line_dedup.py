@@ -39,6 +39,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kept: a document of which nothing is left has an empty text, a null text stays
     null.  Rows that repeat both id and text count as one document and are edited
     alike; rows without an id come first.
+
+    The lists of repeated and removed chunks grow with the corpus, so the joins with
+    them are always merge joins, never broadcasts.
     """
     rows = docs.select(
         F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -53,7 +56,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeated = places.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter("first <> last")
     repeated = staged(repeated.select("hash", "first"), "repeated-chunks")
     equal = (
-        chunks.select("hash", "chunk").join(repeated.select("hash"), "hash", "left_semi")
+        chunks.select("hash", "chunk").join(repeated.select("hash").hint("merge"), "hash", "left_semi")
         .groupBy("hash").agg((F.min("chunk") == F.max("chunk")).alias("equal")).filter("equal").select("hash")
     )
     gone = (
@@ -64,4 +67,4 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kept = F.filter(line_chunks(F.col("text"), mean_lines), lambda _, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("version") == F.col("gone_version"))
-    return rows.join(gone, same, "left").select(F.col("doc").withField(f"`{text_col}`", text).alias("doc")).select("doc.*")
+    return rows.join(gone.hint("merge"), same, "left").select(F.col("doc").withField(f"`{text_col}`", text).alias("doc")).select("doc.*")

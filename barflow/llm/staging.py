@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.session import new_run_dir
@@ -10,7 +12,12 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in shared storage and read it back, which cuts its lineage.
+    """Write ``df`` to a fresh folder in shared storage and read it back, which cuts its lineage."""
+    return staged_for_now(df, name)[0]
+
+
+def staged_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`staged`, with a function that removes the folder once nothing reads it any more.
 
     The shuffle files of the step go as soon as it is written, so a job of many
     steps needs disk for its largest step only.
@@ -23,7 +30,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def remove() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
