@@ -5,13 +5,15 @@ also start earlier.  Sorting every suffix of the corpus would answer it, but nee
 many times the corpus in sort keys.  Here each window instead names an anchor: of
 the short strings inside it, the one with the least hash.  Equal windows have equal
 anchors at equal offsets, and neighbouring windows mostly share theirs, so a text
-falls into runs of about forty windows with one anchor.
+falls into runs of some thirty-five windows with one anchor.
 
-1. Runs that are equal as a whole are found by hash; in all but the first, every
-   window repeats.
-2. Only where an anchor has several different runs, as at the edges of a repeated
-   passage, are single windows compared, and only those of each run's first copy.
-3. Each document is joined with its repeated windows and cut.
+Runs are judged as a whole where that is possible, and cut finer where it is not:
+
+* a run whose anchor stands nowhere else holds nothing that repeats;
+* of equal runs, all but the first repeat throughout;
+* of different runs with one anchor, as at the edges of a repeated passage, the
+  first copies are cut into pieces of eight windows and judged again by the bytes
+  that those windows share; what is still mixed is cut into single windows.
 
 Every step groups by a hash with partial aggregation, so a string that a third of
 all documents share costs no more than its rows.
@@ -27,10 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.staging import staged
+from barflow.llm.staging import staged, staged_for_now
 
 _BLOCK = 1 << 19
-_ANCHOR = 20
+_ANCHOR = 32
 _POSITION = np.uint64((1 << 20) - 1)
 _STEP = 0xD6E8FEB86659FD93
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,7 +69,8 @@ def _blocks(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first window, number of windows, hash of the anchor, hash of the run."""
+    """Runs of windows with one anchor: first window, number of windows, place and hash of the anchor, hash of the run,
+    and whether an equal run stands earlier in the text."""
     found = []
     for offset, part in _blocks(data, length):
         hashes, size = _Hashes(part), len(part) - length + 1
@@ -83,8 +86,10 @@ def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         count = np.diff(np.append(first, size))
         at = anchor[first]
         shape = ((at - first) * 1024 + count).astype(np.uint64) * np.uint64(_STEP)
-        found.append((first + offset, count, value[at], _mixed(hashes.at(first, first + count + length - 1) + shape)))
-    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+        whole = _mixed(hashes.at(first, first + count + length - 1) + shape)
+        found.append((first + offset, count.astype(np.int32), at + offset, value[at], whole))
+    start, count, at, key, whole = (np.concatenate(column) for column in zip(*found, strict=True))
+    return start, count, at, key, whole, ~_first_of_each(whole, key)
 
 
 def _first_of_each(*keys: np.ndarray) -> np.ndarray:
@@ -120,6 +125,55 @@ def _in_parts(batch: pa.RecordBatch, work, names: list[str]) -> Iterator[pa.Reco
             ids, groups, size = [], [], 0
 
 
+def _pieces(data: np.ndarray, length: int, runs: pa.StructArray, width: int) -> tuple[np.ndarray, ...]:
+    """Open runs cut into pieces of up to ``width`` windows, aligned to their anchors.
+
+    The key of a piece hashes the bytes that all windows of its place have in common,
+    so windows of pieces with different keys differ.
+    """
+    start, n, at = (runs.field(name).to_numpy() for name in ("start", "n", "at"))
+    order = np.argsort(start)
+    start, n, at = start[order], n[order], at[order]
+    window = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    at = np.repeat(at, n)
+    place = (at - window) // width
+    new = (np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0) | (np.diff(window // _BLOCK, prepend=-1) != 0)
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(window)))
+    start, at, place = window[first], at[first], place[first]
+    key, whole = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64)
+    for offset, part in _blocks(data, length):
+        own = slice(*np.searchsorted(start, (offset, offset + _BLOCK)))
+        if own.start < own.stop:
+            hashes, low = _Hashes(part), at[own] - place[own] * width - offset
+            key[own] = _mixed(hashes.at(low, low + length - width + 1) + place[own].astype(np.uint64))
+            low = start[own] - offset
+            shape = ((at[own] - start[own]) * 1024 + count[own]).astype(np.uint64) * np.uint64(_STEP)
+            whole[own] = _mixed(hashes.at(low, low + count[own] + length - 1) + shape)
+    return start, count.astype(np.int32), at, key, whole, ~_first_of_each(whole, key)
+
+
+def _judged(pieces: DataFrame, name: str) -> DataFrame:
+    """Pieces that repeat as a whole (``gone``), and first copies that may hold single windows that do."""
+    rows, remove_rows = staged_for_now(pieces, name)
+    repeated = rows.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1").select("key")
+    live, remove_live = staged_for_now(rows.join(repeated.hint("merge"), "key"), f"{name}-repeated")
+    remove_rows()
+    firsts, remove_firsts = staged_for_now(
+        live.filter("not again").groupBy("key", "hash").agg(F.min("id").alias("first")), f"{name}-distinct"
+    )
+    several = firsts.groupBy("key").agg((F.min("hash") < F.max("hash")).alias("several"))
+    later = F.col("again") | (F.col("id") > F.col("first"))
+    judged = staged(
+        live.join(firsts, ["key", "hash"]).join(several, "key")
+        .select("id", "start", "n", "at", later.alias("gone"), "several").filter("gone or several"),
+        f"{name}-judged",
+    )
+    remove_live()
+    remove_firsts()
+    return judged
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the ``kept`` bytes.
 
@@ -127,70 +181,36 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     earlier: in a document with a smaller id, or further up in the same one.
     Strings are judged on the input and never cross documents.  A null text counts
     as empty.  Rows that share an id are not compared with each other, and rows
-    without an id are compared only with themselves.
+    without an id are kept whole and compared with nothing.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     long_enough = rows.filter((F.octet_length("text") >= length) & F.col("id").isNotNull())
+    names = ["id", "start", "n", "at", "key", "hash", "again"]
+    schema = f"id {id_type}, start bigint, n int, at bigint, key bigint, hash bigint, again boolean"
 
     def data_of(batch: pa.RecordBatch, i: int) -> np.ndarray:
         return np.frombuffer(batch.column("text")[i].as_py(), np.uint8)
 
-    def runs_of(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, ...]:
-        start, count, anchor, run = anchor_runs(data_of(batch, i), length)
-        return start, count.astype(np.int32), anchor, run, ~_first_of_each(run, anchor)
-
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _in_parts(batch, runs_of, ["id", "start", "n", "anchor", "hash", "again"])
-
-    schema = f"id {id_type}, start bigint, n int, anchor bigint, hash bigint, again boolean"
-    runs = staged(long_enough.mapInArrow(find_runs, schema), "anchor-runs")
-    firsts = runs.filter("not again").groupBy("anchor", "hash").agg(F.min("id").alias("first"), F.count("*").alias("docs"))
-    firsts = staged(firsts, "distinct-runs")
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor")
-    wanted = (
-        firsts.filter("docs > 1").select("anchor", "hash", "first", F.lit(False).alias("split"))
-        .unionByName(firsts.join(mixed, "anchor").select("anchor", "hash", "first", F.lit(True).alias("split")))
-        .groupBy("anchor", "hash").agg(F.min("first").alias("first"), F.max("split").alias("split"))
-    )
-    judged = staged(
-        runs.join(wanted, ["anchor", "hash"], "left")
-        .select("id", "start", "n", "anchor", (F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.lit(False))).alias("gone"), "split")
-        .filter("gone or split"),
-        "judged-runs",
-    )
+            yield from _in_parts(batch, lambda b, i: anchor_runs(data_of(b, i), length), names)
 
-    def windows_of(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, ...]:
-        data, open_runs = data_of(batch, i), batch.column("runs")[i].values
-        start, n, anchor = (open_runs.field(name).to_numpy() for name in ("start", "n", "anchor"))
-        order = np.argsort(start)
-        start, n, anchor = start[order], n[order], anchor[order]
-        at = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        anchor, window = np.repeat(anchor, n), np.zeros(len(at), np.uint64)
-        for offset, part in _blocks(data, length):
-            own = slice(*np.searchsorted(at, (offset, offset + _BLOCK)))
-            if own.start < own.stop:
-                window[own] = _Hashes(part).at(at[own] - offset, at[own] - offset + length)
-        return at, anchor, window, ~_first_of_each(window, anchor)
-
-    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _in_parts(batch, windows_of, ["id", "start", "anchor", "hash", "again"])
-
-    open_runs = judged.filter("not gone").groupBy("id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-    schema = f"id {id_type}, start bigint, anchor bigint, hash bigint, again boolean"
-    windows = staged(long_enough.join(open_runs, "id").mapInArrow(find_windows, schema), "open-windows")
-    firsts = windows.groupBy("anchor", "hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    repeated = (
-        judged.filter("gone").select("id", "start", "n")
-        .unionByName(
-            windows.join(firsts.drop("n"), ["anchor", "hash"]).filter(F.col("again") | (F.col("id") > F.col("first")))
-            .select("id", "start", F.lit(1).alias("n"))
-        )
-        .groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
-    )
-    repeated = staged(repeated, "repeated-windows")
+    def cut_runs(width: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _in_parts(batch, lambda b, i: _pieces(data_of(b, i), length, b.column("runs")[i].values, width), names)
+
+        return run
+
+    judged = _judged(long_enough.mapInArrow(find_runs, schema), "runs")
+    gone = judged.filter("gone").select("id", "start", "n")
+    for width in (8, 1):
+        mixed = judged.filter("not gone").groupBy("id").agg(F.collect_list(F.struct("start", "n", "at")).alias("runs"))
+        pieces = long_enough.join(mixed.hint("merge"), "id").mapInArrow(cut_runs(width), schema)
+        judged = _judged(pieces, f"pieces-{width}")
+        gone = gone.unionByName(judged.filter("gone").select("id", "start", "n"))
+    repeated = staged(gone.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeats")), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             )
 
     schema = f"id {id_type}, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-    return rows.join(repeated, "id", "left").select("id", "text", "repeats").mapInArrow(cut, schema).select(
+    return rows.join(repeated.hint("merge"), "id", "left").select("id", "text", "repeats").mapInArrow(cut, schema).select(
         F.col("id").alias(id_col), (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
         "n_removed", "n_spans", "kept_sha256", "kept",
     )
