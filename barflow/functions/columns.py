@@ -32,14 +32,15 @@ def simple_return(close, prev_close) -> Column:
 def epoch_ms_to_ntz(ms) -> Column:
     """Epoch milliseconds as a zone-less timestamp of UTC wall time, milliseconds kept.
 
-    Independent of the session time zone.
+    Independent of the session time zone.  NULL outside the years 1 to 9999.
     """
-    return F.timestamp_add("MILLISECOND", col(ms), F.expr(EPOCH_NTZ))
+    in_range = col(ms).between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(in_range, F.timestamp_add("MILLISECOND", F.when(in_range, col(ms)), F.expr(EPOCH_NTZ)))
 
 
 def lenient_double(text) -> Column:
     """Text to double; anything that does not convert gives NULL, 'NaN' gives NaN."""
-    return F.trim(col(text)).try_cast("double")
+    return F.when(is_decimal_text(text), F.trim(col(text)).try_cast("double"))
 
 
 def lenient_long(text) -> Column:

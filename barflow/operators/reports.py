@@ -42,13 +42,13 @@ def day_of(col: str = "open_time"):
 
 
 def hourly_close_report(history: DataFrame) -> DataFrame:
-    """Mean close by hour of day, pooled over days and symbols (at most 24 rows)."""
-    return history.groupBy(hour_of().alias("hour")).agg(F.avg("close").alias("avg_close"))
+    """Mean close by hour of day, pooled over days and symbols (at most 24 rows), in order of hours."""
+    return history.groupBy(hour_of().alias("hour")).agg(F.avg("close").alias("avg_close")).orderBy("hour")
 
 
 def daily_volume_report(history: DataFrame) -> DataFrame:
-    """Total base volume per calendar day, every row counted."""
-    return history.groupBy(day_of().alias("day")).agg(F.sum("volume").alias("total_volume"))
+    """Total base volume per calendar day, every row counted, in order of days."""
+    return history.groupBy(day_of().alias("day")).agg(F.sum("volume").alias("total_volume")).orderBy("day")
 
 
 def hourly_close_by_symbol(history: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 Every sink is Parquet with a declared schema.  Appends are keyed so that a
 rerun after a stop neither loses nor repeats work:
 
-* the scheduled ETL treats a fetch as done once its rows are in history, and
-  writes each run's Bronze, quarantine, Silver and history rows into one
-  batch partition, so a rerun of an unfinished batch replaces only that
-  batch's partial output;
+* the scheduled ETL lists every fetch that it has handled, and writes each
+  run's Bronze, quarantine, Silver and history rows into folders of their own,
+  so a rerun of an unfinished run replaces only that run's partial output;
 * the idempotent history append only adds (symbol, minute) keys that history
   does not hold yet.
 """
@@ -37,10 +36,11 @@ def ingest_bronze(spark: SparkSession, responses: DataFrame, out_dir: str) -> Da
     parsed = parse_bodies(responses).drop("body").persist()
     try:
         rejected_payloads(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        write_by_day(accepted_bars(parsed), f"{out_dir}/bronze")
+        accepted = accepted_bars(parsed)
+        write_by_day(accepted, f"{out_dir}/bronze")
     finally:
         parsed.unpersist()
-    bronze = read_by_day(spark, f"{out_dir}/bronze")
+    bronze = read_by_day(spark, f"{out_dir}/bronze", accepted.schema.add("day", "date"))
     return bronze.select(*schemas.DECODED_BARS.fieldNames())
 
 
@@ -50,43 +50,49 @@ def fetch_silver(bronze: DataFrame) -> DataFrame:
     return bronze_to_silver(bars, keys=["fetch_id"])
 
 
+def _replaced(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` in place of what an unfinished run left at ``path``, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) -> DataFrame:
-    """Process every landed fetch not yet in history and append it once; return all history rows.
+    """Process every landed fetch that no earlier run has handled; return all history rows.
 
-    Bronze, quarantine, Silver and history rows of this run go to the
-    partition ``batch=<least new fetch id>`` of their tables.  A fetch counts
-    as done when history holds it, so rerunning after a stop picks up exactly
-    the unfinished fetches, and their batch partition is replaced whole.
+    Each run has a number of its own, and its Bronze, quarantine, Silver and
+    history rows go to the folder ``batch=<number>`` of their tables.  The
+    ``fetches`` table lists the fetches that each run handled, rejected and
+    empty ones too.  It is written last: a run that stopped before is repeated
+    under the same number, which replaces what it left.
     """
-    history_path = f"{workspace}/history"
-    pending = responses
-    if path_exists(spark, history_path):
-        done = spark.read.parquet(history_path).select("fetch_id").distinct()
-        pending = responses.join(done, "fetch_id", "left_anti")
+    ledger_path, history_path = f"{workspace}/fetches", f"{workspace}/history"
+    pending, batch = responses, 0
+    if path_exists(spark, ledger_path):
+        ledger = spark.read.schema("fetch_id bigint, batch bigint").parquet(ledger_path)
+        batch = (ledger.agg(F.max("batch")).first()[0] or 0) + 1
+        pending = responses.join(ledger.select("fetch_id").distinct(), "fetch_id", "left_anti")
     pending = parse_bodies(pending).drop("body").persist()
     try:
-        first = pending.agg(F.min("fetch_id")).first()[0]
-        if first is not None:
-            batch = F.lit(int(first)).alias("batch")
-            dynamic = {"partitionOverwriteMode": "dynamic"}
-            rejected_payloads(pending).select("*", batch).write.mode("overwrite").options(**dynamic).partitionBy(
-                "batch"
-            ).parquet(f"{workspace}/quarantine")
-            accepted_bars(pending).select("*", batch).write.mode("overwrite").options(**dynamic).partitionBy(
-                "batch"
-            ).parquet(f"{workspace}/bronze")
-            bronze = spark.read.parquet(f"{workspace}/bronze").filter(F.col("batch") == int(first)).drop("batch")
-            silver = fetch_silver(bronze)
-            silver.select("*", batch).write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(
-                f"{workspace}/silver"
-            )
-            written = spark.read.parquet(f"{workspace}/silver").filter(F.col("batch") == int(first))
-            written.write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(history_path)
+        if not pending.isEmpty():
+            part = f"batch={batch}"
+            _replaced(rejected_payloads(pending), f"{workspace}/quarantine/{part}")
+            bronze = _replaced(accepted_bars(pending), f"{workspace}/bronze/{part}")
+            silver = _replaced(fetch_silver(bronze), f"{workspace}/silver/{part}")
+            _replaced(silver, f"{history_path}/{part}")
+            _replaced(pending.select("fetch_id").distinct(), f"{ledger_path}/{part}")
     finally:
         pending.unpersist()
     if not path_exists(spark, history_path):
         return spark.createDataFrame([], schemas.FETCH_SILVER)
-    return spark.read.parquet(history_path).drop("batch")
+    return spark.read.schema(schemas.FETCH_SILVER).parquet(history_path)
+
+
+def _with_appended(history: DataFrame, append_path: str) -> DataFrame:
+    """History together with what earlier appends stored at ``append_path``."""
+    spark, history = history.sparkSession, history.select(*schemas.HISTORY_COLUMNS)
+    if not path_exists(spark, append_path):
+        return history
+    return history.unionByName(spark.read.schema(schemas.SILVER_HISTORY).parquet(append_path))
 
 
 def _with_new_ids(rows: DataFrame, first_id: int) -> DataFrame:
@@ -102,7 +108,7 @@ def append_history(spark: SparkSession, history: DataFrame, silver: DataFrame, a
     Returns history after the append: the existing rows unchanged plus the
     rows stored at ``append_path``.
     """
-    next_id = (history.agg(F.max("id")).first()[0] or 0) + 1
+    next_id = (_with_appended(history, append_path).agg(F.max("id")).first()[0] or 0) + 1
     new_rows = _with_new_ids(silver.select(*schemas.SILVER_COLUMNS), next_id)
     new_rows.write.mode("append").parquet(append_path)
     appended = spark.read.schema(schemas.SILVER_HISTORY).parquet(append_path)
@@ -116,7 +122,8 @@ def idempotent_rows(history: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def append_history_idempotent(spark: SparkSession, history: DataFrame, silver: DataFrame, append_path: str) -> DataFrame:
-    """Append only new (symbol, minute) keys, with fresh ids; return the added rows."""
+    """Append only (symbol, minute) keys that neither history nor earlier appends hold; return all appended rows."""
+    history = _with_appended(history, append_path)
     added = idempotent_rows(history, silver)
     next_id = (history.agg(F.max("id")).first()[0] or 0) + 1
     _with_new_ids(added, next_id).write.mode("append").parquet(append_path)
