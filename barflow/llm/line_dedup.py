@@ -17,21 +17,26 @@ from barflow.llm.staging import staged
 _CUT = "\x00\x1e\x00"
 
 
-def line_chunks(text: Column, mean_lines: int = 3) -> Column:
-    """The text as an array of chunks of about ``mean_lines`` lines; joined by line breaks they give it back."""
-    lines = F.split(text, "\n", -1)
-    before = F.concat(F.array(F.lit("")), F.slice(lines, F.lit(1), F.size(lines) - 1))
-    pairs = F.zip_with(lines, before, lambda line, last: F.struct(line.alias("line"), last.alias("last")))
-
-    def cut(pair: Column) -> Column:
-        rolling = F.xxhash64(F.xxhash64(pair["last"]), F.xxhash64(pair["line"]))
-        return F.concat(pair["line"], F.when(F.pmod(rolling, F.lit(mean_lines)) == 0, F.lit(_CUT)).otherwise(F.lit("\n")))
+def line_chunks(text: Column) -> Column:
+    """The text as an array of chunks, of three lines on average; joined by line breaks they give it back.
 
-    marked = F.regexp_replace(F.array_join(F.transform(pairs, cut), ""), f"({_CUT}|\n)\\z", "")
+    A chunk ends after a line whose rolling hash is below those of both neighbours,
+    so every chunk but the first and last has two lines or more, and few have many.
+    """
+    lines = F.split(text, "\n", -1)
+    n = F.size(lines)
+    before = F.concat(F.array(F.lit("")), F.slice(lines, F.lit(1), n - 1))
+    rolling = F.zip_with(lines, before, lambda line, last: F.xxhash64(F.xxhash64(last), F.xxhash64(line)))
+    none = F.array(F.lit(None).cast("long"))
+    last, following = F.concat(none, F.slice(rolling, F.lit(1), n - 1)), F.concat(F.slice(rolling, F.lit(2), n), none)
+    least = F.zip_with(rolling, F.zip_with(last, following, lambda a, b: F.least(a, b)), lambda own, other: own < other)
+    # least() skips nulls, so a text's first and last line have one neighbour.
+    cut = lambda line, end: F.concat(line, F.when(end, F.lit(_CUT)).otherwise(F.lit("\n")))
+    marked = F.regexp_replace(F.array_join(F.zip_with(lines, least, cut), ""), f"({_CUT}|\n)\\z", "")
     return F.when(F.contains(text, F.lit(_CUT)), F.array(text)).otherwise(F.split(marked, _CUT, -1))
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = 3) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every chunk of two or more lines that stands earlier, in any document, removed.
 
     Earlier means a smaller id, or the same document further up.  A chunk goes only
@@ -48,7 +53,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.xxhash64(F.col(text_col)).alias("version"),
     )
     chunks = (
-        rows.select("id", "version", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("place", "chunk"))
+        rows.select("id", "version", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
         .filter(F.contains("chunk", F.lit("\n")))
         .withColumn("hash", F.xxhash64("chunk"))
     )
@@ -64,7 +69,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .groupBy("id", "version").agg(F.collect_set("place").alias("gone"))
     )
     gone = staged(gone, "removed-chunks").toDF("gone_id", "gone_version", "gone")
-    kept = F.filter(line_chunks(F.col("text"), mean_lines), lambda _, i: ~F.array_contains("gone", i))
+    kept = F.filter(line_chunks(F.col("text")), lambda _, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("version") == F.col("gone_version"))
     return rows.join(gone.hint("merge"), same, "left").select(F.col("doc").withField(f"`{text_col}`", text).alias("doc")).select("doc.*")

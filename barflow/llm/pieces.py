@@ -2,15 +2,15 @@
 
 The automaton reads the normalised text once.  At every position its output links
 give all pieces that end there, and each relaxes the best score of a segmentation
-up to that position.  Pieces hold spaces only at their start, so the best
-segmentation of a text is that of its words, and each distinct word is solved once.
+up to that position.  Where no piece of the model can span a place, as before a
+space, the text is cut, and each distinct part is solved once.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Cuts before every space that follows another sign, and there or after every run of Latin letters.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_PARTS = re.compile(f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
 
 
 class PieceCoder:
     """Encodes texts to the piece ids of greatest total score, and decodes them."""
 
-    def __init__(self, model: bytes, cache_size: int = 1_000_000):
-        import ahocorasick
+    def __init__(self, model: bytes, cache_size: int = 600_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_proto=model)
@@ -37,17 +39,17 @@ class PieceCoder:
         pieces = {names[i]: i for i in ids if i not in special and not self.library.is_byte(i)}
         self.scores = np.array([self.library.get_score(i) for i in ids])
         self.lengths = np.array([len(name) for name in names])
-        self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        across = lambda pattern: any(re.search(pattern, piece) for piece in pieces)
+        self.parts = re.compile("(?s).+") if across(f"[^{SPACE}]{SPACE}") else (
+            _WORDS if across(f"[{_LATIN}][^{SPACE}{_LATIN}]") else _PARTS
+        )
         #: A character outside all pieces scores less than any piece, and is spelled in bytes if the model has them.
         self.unknown_score = self.scores[list(pieces.values())].min() - 10
         self.unknown, self.spelled = self.library.unk_id(), spelled
         for byte, i in spelled.items():
             if byte < 128 and chr(byte) not in pieces:
                 pieces[chr(byte)], self.scores[i], self.lengths[i] = i, self.unknown_score, 1
-        self.automaton = ahocorasick.Automaton()
-        for piece, i in pieces.items():
-            self.automaton.add_word(piece, i)
-        self.automaton.make_automaton()
+        self.pieces = pieces
         self.gap = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in set("".join(pieces)))
         self.surface = [name.replace(SPACE, " ").encode() if i not in special else b"" for i, name in enumerate(names)]
         for byte, i in spelled.items():
@@ -57,12 +59,24 @@ class PieceCoder:
         self.known: dict[str, bytes] = {}
         self.cache_size = cache_size
 
+    @cached_property
+    def automaton(self):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for piece, i in self.pieces.items():
+            automaton.add_word(piece, i)
+        automaton.make_automaton()
+        return automaton
+
     def segment(self, words: list[str]) -> list[bytes]:
         """The best segmentation of every word, as 32-bit ids.
 
         The automaton passes once over all words, which no piece can span.  Then the
         words are solved side by side: step t relaxes what ends at their t-th character.
         """
+        if not words:
+            return []
         text = self.gap.join(words) + self.gap
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         start = np.cumsum(sizes + 1) - sizes - 1
@@ -111,7 +125,7 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         normal = [self.library.normalize(text) for text in texts]
-        words = [_WORDS.findall(text) if self.by_word else [text] * bool(text) for text in normal]
+        words = [self.parts.findall(text) for text in normal]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > self.cache_size:
             self.known.clear()
@@ -151,7 +165,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         for i, text in enumerate(texts):
             part.append(text.as_py() or "")
             size += len(part[-1])
-            if size > 1 << 21 or i == len(texts) - 1:
+            if size > 1 << 18 or i == len(texts) - 1:
                 ids += coder.encode(part)
                 part, size = [], 0
         offsets = np.cumsum([0, *map(len, ids)])
@@ -166,7 +180,7 @@ def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col:
     """One row per encoded document: its id and ``text``. Null ids give an empty text."""
 
     def convert(coder: PieceCoder, rows: pa.Array) -> pa.Array:
-        return pa.array([coder.decode(row.as_py() or []) for row in rows], pa.string())
+        return pa.array([coder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     return _with_model(rows, model_file, "text", "string", convert).withColumnRenamed("id", id_col)
