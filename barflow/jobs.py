@@ -171,17 +171,26 @@ def silver_notebook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SILVER).parquet(path)
 
 
+def _stored_silver(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Silver written once, since an append reads it several times."""
+    rows = silver.bronze_to_silver(bars(spark, tables_dir))
+    rows.write.parquet(f"{run}/silver")
+    return spark.read.schema(rows.schema).parquet(f"{run}/silver")
+
+
 def append_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History after appending Silver built from Bronze; overlaps and repeats kept."""
-    new_rows = silver.bronze_to_silver(bars(spark, tables_dir))
-    path = new_run_dir(spark, "append_history") + "/history"
+    run = new_run_dir(spark, "append_history")
+    new_rows = _stored_silver(spark, tables_dir, run)
+    path = f"{run}/history"
     return etl.append_history(spark, history(spark, tables_dir), new_rows, path)
 
 
 def append_history_idempotent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows appended because history lacked their (symbol, minute)."""
-    new_rows = silver.bronze_to_silver(bars(spark, tables_dir))
-    path = new_run_dir(spark, "append_history_idempotent") + "/history"
+    run = new_run_dir(spark, "append_history_idempotent")
+    new_rows = _stored_silver(spark, tables_dir, run)
+    path = f"{run}/history"
     return etl.append_history_idempotent(spark, history(spark, tables_dir), new_rows, path)
 
 
@@ -530,7 +539,7 @@ def stream_bar_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = ingest.StreamPaths(new_run_dir(spark, "stream_bar_dedup"))
     _run_twice(lambda: ingest.start_bar_dedup(_stream(spark, tables_dir, "kline_bars"), paths))
-    return spark.read.schema(schemas.KLINE_BARS).parquet(paths.table("bars"))
+    return ingest.deduplicated_bars(spark, paths)
 
 
 def stream_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:

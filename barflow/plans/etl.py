@@ -84,7 +84,7 @@ def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) ->
         pending.unpersist()
     if not path_exists(spark, history_path):
         return spark.createDataFrame([], schemas.FETCH_SILVER)
-    return spark.read.schema(schemas.FETCH_SILVER).parquet(history_path)
+    return spark.read.schema(schemas.FETCH_SILVER).parquet(history_path).drop("batch")
 
 
 def _with_appended(history: DataFrame, append_path: str) -> DataFrame:

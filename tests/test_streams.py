@@ -77,7 +77,7 @@ def test_bar_streams_match_batch(spark, odd):
     _run(lambda: ingest.start_bar_dedup(_stream(spark, landing, "kline_bars"), paths))
     _run(lambda: ingest.start_daily_volume(_stream(spark, landing, "kline_bars"), paths))
     _run(lambda: stream_features.start_stream_features(spark, _stream(spark, landing, "kline_bars"), paths))
-    bars = spark.read.schema(schemas.KLINE_BARS).parquet(paths.table("bars"))
+    bars = ingest.deduplicated_bars(spark, paths)
     assert not compare(bars, odd, expected.load("stream_bar_dedup"))
     assert not compare(ingest.daily_volume_table(spark, paths), odd, expected.load("stream_daily_volume"))
     assert not compare(stream_features.counted_features(spark, paths), odd, expected.load("stream_features"))
