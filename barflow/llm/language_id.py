@@ -127,7 +127,7 @@ def fit(
     sample = sample.iloc[rng.permutation(len(sample))]
     languages = sorted(sample["lang"].unique())
     y = np.searchsorted(languages, sample["lang"].to_numpy().astype(str))
-    rows = list(zip(sample["buckets"], sample["shares"], strict=True))
+    rows = [(np.asarray(at), np.asarray(share)) for at, share in zip(sample["buckets"], sample["shares"], strict=True)]
     n_held = len(rows) // 5
     held, train = range(n_held), np.arange(n_held, len(rows))
 
