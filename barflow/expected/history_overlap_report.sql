@@ -6,5 +6,5 @@ WITH m AS (
 )
 SELECT symbol, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS minutes,
   CAST(count_if(n > 1) AS BIGINT) AS repeated_minutes, CAST(sum(n) - count(*) AS BIGINT) AS extra_rows,
-  sum(CASE WHEN n > 1 THEN all_volume - last_volume ELSE 0 END) AS excess_volume
+  sum(all_volume - last_volume) AS excess_volume
 FROM m GROUP BY symbol

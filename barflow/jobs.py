@@ -112,9 +112,9 @@ def bars_from_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_hourly_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars from events, scheduled Silver per symbol, then mean close by hour of day."""
+    """Bars from events, cleaned as for Silver, then mean close by hour of day, which needs no features."""
     derived = event_bars.bars_from_events(read_table(spark, tables_dir, "events"))
-    return silver.hourly_close(silver.bronze_to_silver(derived))
+    return silver.hourly_close(silver.clean_bars(derived))
 
 
 # ---------------------------------------------------------------- payloads and Bronze

@@ -175,60 +175,59 @@ def null_policy(
     the key's mean and other columns its most frequent value.  Columns in
     ``never_fill`` are left alone in that case.
 
-    Each row's null and NaN cells are packed into a bit mask; the masks are
-    counted once into a small table, from which every sequential decision is
-    taken without scanning the rows again.
+    Each row's null and NaN cells are packed into bit masks, one for every 31
+    columns; the masks are counted once into a small table, from which every
+    sequential decision is taken without scanning the rows again.
     """
     columns = list(df.columns)
-    if len(columns) > 31:
-        raise ValueError("null_policy supports at most 31 columns")
-    null_bit = {c: 1 << (2 * i) for i, c in enumerate(columns)}
-    nan_bit = {c: 1 << (2 * i + 1) for i, c in enumerate(columns)}
-    terms = []
-    for c in columns:
-        terms.append(F.when(F.col(c).isNull(), F.lit(null_bit[c])).otherwise(F.lit(0)))
-        if isinstance(_dtype(df, c), FLOAT_TYPES):
-            terms.append(F.when(F.isnan(F.col(c)), F.lit(nan_bit[c])).otherwise(F.lit(0)))
-    mask = reduce(lambda a, b: a.bitwiseOR(b), [t.cast("bigint") for t in terms])
-    masks = df.select(mask.alias("mask")).groupBy("mask").agg(F.count(F.lit(1)).alias("n")).cache()
+    masks = [f"__mask{i}" for i in range(-(-len(columns) // 31))]
+    place = {c: (masks[i // 31], 1 << 2 * (i % 31)) for i, c in enumerate(columns)}
+    marks: dict[str, list[Column]] = {m: [] for m in masks}
+    for c, (mask, null_bit) in place.items():
+        nan = F.isnan(F.col(c)) if isinstance(_dtype(df, c), FLOAT_TYPES) else F.lit(False)
+        mark = F.when(F.col(c).isNull(), F.lit(null_bit)).when(nan, F.lit(2 * null_bit)).otherwise(F.lit(0))
+        marks[mask].append(mark.cast("bigint"))
+    marked = df.withColumns({m: reduce(lambda a, b: a.bitwiseOR(b), terms) for m, terms in marks.items()})
+
+    def is_null(c: str) -> Column:
+        mask, null_bit = place[c]
+        return F.col(mask).bitwiseAND(F.lit(null_bit)) != 0
+
+    def alive(dropped: Sequence[str]) -> Column:
+        """Whether a row has neither a null nor a NaN in the ``dropped`` columns."""
+        bits = {m: sum(3 * place[c][1] for c in dropped if place[c][0] == m) for m in masks}
+        tests = [F.col(m).bitwiseAND(F.lit(b).cast("bigint")) == 0 for m, b in bits.items() if b]
+        return reduce(lambda a, b: a & b, tests, F.lit(True))
+
+    counted = marked.groupBy(*masks).agg(F.count(F.lit(1)).alias("n")).cache()
     try:
-        n = masks.agg(F.sum("n")).first()[0] or 0
-        dropped = 0
-        actions: dict[str, str] = {}
-        fills: list[tuple[str, int]] = []
-        for c in columns:
-            survives = (F.col("mask").bitwiseAND(F.lit(dropped)) == 0) if dropped else F.lit(True)
-            nulls = (
-                masks.filter(survives & (F.col("mask").bitwiseAND(F.lit(null_bit[c])) != 0)).agg(F.sum("n")).first()[0]
-                or 0
-            )
-            if nulls == 0:
-                actions[c] = "none"
-            elif 100.0 * nulls / n < threshold_pct:
+        n, *nulls = counted.agg(F.sum("n"), *[F.sum(F.when(is_null(c), F.col("n"))) for c in columns]).first()
+        with_nulls = {c for c, k in zip(columns, nulls, strict=True) if k}
+        dropped: list[str] = []
+        actions = dict.fromkeys(columns, "none")
+        fills: list[tuple[str, list[str]]] = []
+        for c in [c for c in columns if c in with_nulls]:
+            left = counted.filter(alive(dropped) & is_null(c)).agg(F.sum("n")).first()[0]
+            if not left:
+                continue
+            if 100.0 * left / n < threshold_pct:
                 actions[c] = "drop"
-                dropped |= null_bit[c] | nan_bit[c]
+                dropped.append(c)
             elif c in never_fill or c in keys:
                 actions[c] = "keep"
             else:
                 actions[c] = "fill"
-                fills.append((c, dropped))
+                fills.append((c, list(dropped)))
     finally:
-        masks.unpersist()
-
-    row_mask = mask
-    out = df.withColumn("__mask", row_mask)
-
-    def alive(drop_bits: int) -> Column:
-        return (F.col("__mask").bitwiseAND(F.lit(drop_bits)) == 0) if drop_bits else F.lit(True)
+        counted.unpersist()
 
+    out = marked
     for c, before in fills:
         if isinstance(_dtype(df, c), NUMERIC_TYPES):
             out = impute_mean(out, [c], keys, where=alive(before))
         else:
             out = impute_mode(out, c, keys, where=alive(before))
-    if dropped:
-        out = out.filter(alive(dropped))
-    return NullPolicyResult(out.drop("__mask"), actions)
+    return NullPolicyResult(out.filter(alive(dropped)).drop(*masks), actions)
 
 
 # ---------------------------------------------------------------- per-symbol profiles

@@ -80,9 +80,8 @@ def history_overlap_report(history: DataFrame) -> DataFrame:
         F.sum("volume").alias("__all"),
         F.max_by("volume", "id").alias("__last"),
     )
-    excess = F.when(
-        F.col("__n") > 1, F.coalesce(F.col("__all"), F.lit(0.0)) - F.coalesce(F.col("__last"), F.lit(0.0))
-    ).otherwise(F.lit(0.0))
+    # A minute without repeats adds 0, or NaN if its volume is not finite, as the difference of the two sums would.
+    excess = F.coalesce(F.col("__all"), F.lit(0.0)) - F.coalesce(F.col("__last"), F.lit(0.0))
     return minutes.groupBy("symbol").agg(
         F.sum("__n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("minutes"),

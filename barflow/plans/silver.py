@@ -26,6 +26,12 @@ from barflow.schemas import BAR_NUMERIC, SILVER_COLUMNS
 LANDING_COLUMNS = ("ignore", "fetch_id", "ingested_at")
 
 
+def clean_bars(bronze: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Bars with missing numbers filled by their key's mean, without landing metadata, equal rows once."""
+    filled = impute_mean(bronze, [c for c in BAR_NUMERIC if c in bronze.columns], list(keys))
+    return filled.drop(*[c for c in LANDING_COLUMNS if c in filled.columns and c not in keys]).distinct()
+
+
 def bronze_to_silver(
     bronze: DataFrame,
     keys: Sequence[str] = ("symbol",),
@@ -40,9 +46,7 @@ def bronze_to_silver(
     windows run a single time.
     """
     keys = list(keys)
-    filled = impute_mean(bronze, [c for c in BAR_NUMERIC if c in bronze.columns], keys)
-    bars = filled.drop(*[c for c in LANDING_COLUMNS if c in filled.columns and c not in keys]).distinct()
-    with_features = feat.silver_features(bars, keys=keys)
+    with_features = feat.silver_features(clean_bars(bronze, keys), keys=keys)
     if stage is not None:
         with_features = stage(with_features)
     refilled = impute_mean(with_features, numeric_columns(with_features, exclude=keys), keys)

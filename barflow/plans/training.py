@@ -115,11 +115,12 @@ def predict(model, rows: DataFrame) -> DataFrame:
     return model.transform(M.as_training_input(rows)).drop(M.SCALED_VECTOR)
 
 
-def predicted_vs_actual(model, sets: PreparedSets) -> DataFrame:
-    scored = predict(model, sets.test)
-    return scored.select(
+def predicted_vs_actual(model, sets: PreparedSets, limit: int | None = None) -> DataFrame:
+    """Test rows with their prediction and its error; with ``limit``, only the earliest, in order of time."""
+    scored = predict(model, sets.test).select(
         "id", "symbol", "open_time", "label", "prediction", (F.col("prediction") - F.col("label")).alias("error")
     )
+    return scored if limit is None else scored.orderBy("open_time", "id").limit(limit)
 
 
 def model_roundtrip(sets: PreparedSets, model, path: str) -> tuple[DataFrame, PipelineModel]:

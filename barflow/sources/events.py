@@ -33,17 +33,23 @@ def bars_from_events(events: DataFrame) -> DataFrame:
         k.alias("k"),
         even.alias("even"),
     )
-    quote = F.col("value").cast("decimal(38,12)") * F.col("k").cast("decimal(20,0)")
+    exact = F.col("value").try_cast("decimal(20,9)") * F.col("k").try_cast("decimal(17,0)")
+
+    def quote_total(counts: F.Column) -> F.Column:
+        """The sum of value times quantity: exact to nine places, or in doubles if a number is too large for that."""
+        kept, plain = F.when(counts, exact), F.when(counts, F.col("value") * F.col("k"))
+        return F.when(F.count(kept) == F.count(plain), F.sum(kept).cast("double")).otherwise(F.sum(plain))
+
     bars = trades.groupBy("symbol", "open_time").agg(
         F.min_by("value", F.struct("ts", "value")).alias("open"),
         F.max("value").alias("high"),
         F.min("value").alias("low"),
         F.max_by("value", F.struct("ts", "value")).alias("close"),
         F.sum("k").cast("double").alias("volume"),
-        F.sum(quote).alias("__quote"),
+        quote_total(F.lit(True)).alias("quote_asset_volume"),
         F.count(F.lit(1)).cast("bigint").alias("number_of_trades"),
         F.sum(F.when(F.col("even"), F.col("k"))).alias("__taker"),
-        F.sum(F.when(F.col("even"), quote)).alias("__taker_quote"),
+        quote_total(F.col("even")).alias("__taker_quote"),
     )
     return bars.select(
         "symbol",
@@ -54,9 +60,9 @@ def bars_from_events(events: DataFrame) -> DataFrame:
         "close",
         "volume",
         F.timestamp_add("MILLISECOND", F.lit(59_999), F.col("open_time")).alias("close_time"),
-        F.col("__quote").cast("double").alias("quote_asset_volume"),
+        "quote_asset_volume",
         "number_of_trades",
         F.coalesce(F.col("__taker").cast("double"), F.lit(0.0)).alias("taker_buy_base_volume"),
-        F.coalesce(F.col("__taker_quote").cast("double"), F.lit(0.0)).alias("taker_buy_quote_volume"),
+        F.coalesce("__taker_quote", F.lit(0.0)).alias("taker_buy_quote_volume"),
         F.lit("0").alias("ignore"),
     )

@@ -6,63 +6,47 @@ Rows are taken per symbol in order of landing (``ingested_at``, then
 that landed earlier.  Among the rows of one minute that are not late, the last
 one taken counts.
 
-Each micro-batch (in ``foreachBatch``):
-
-1. reads the per-symbol greatest ``open_time`` committed by earlier batches;
-2. marks late rows against a running maximum over the symbol's distinct
-   landings in the batch (one row per landing), joined back to the rows;
-3. keeps the last-taken row of every minute and merges it into the table of
-   counted bars, rewriting only the calendar days it touches;
-4. commits the new per-symbol maxima for the batch.
-
-Every step writes into partitions keyed by batch or day and replaces them
-whole, so replaying a batch after a failure yields the same tables.  The
-features are computed from the counted-bar table with the same exact,
-bucketed windows as the batch Silver jobs.
+The stream stores what it receives, and beside it the greatest ``open_time`` of
+every landing.  Lateness is judged from those stored landings when the features
+are read, so neither the order in which files arrive nor the way they are cut
+into micro-batches changes the result.  A batch writes only its own partitions
+and replaces them whole, so replaying it after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.columns import ratio, simple_return
 from barflow.operators import features as feat
-from barflow.sources.paths import path_exists
-from barflow.streaming.ingest import BATCH, StreamPaths, committed_before, write_batch
+from barflow.streaming.ingest import BATCH, StreamPaths, write_batch
 
 COUNTED_COLUMNS = ["symbol", "open_time", "close", "volume", "taker_buy_base_volume", "ingested_at", "fetch_id"]
 
-MAXIMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("max_open_time", T.TimestampNTZType()),
-        T.StructField(BATCH, T.LongType()),
-    ]
-)
+_DAY_MICROS = 86_400_000_000
 
 
-def mark_late(batch: DataFrame, earlier: DataFrame, allowed_lateness_minutes: int) -> DataFrame:
+def mark_late(rows: DataFrame, landings: DataFrame, allowed_lateness_minutes: int) -> DataFrame:
     """Add ``late``: the row's minute is too far behind what its symbol landed before it.
 
-    The greatest minute landed before each landing is a running maximum over
-    the batch's distinct landings of a symbol (one row each), joined back to
-    the rows, so no task holds all of a symbol's rows.
+    ``landings`` has the greatest minute (``max_open_time``) per symbol and
+    ``ingested_at``.  What landed before is a running maximum within each day of
+    landing, then one over the days, so no task holds all landings of a symbol.
     """
-    landings = batch.groupBy("symbol", "ingested_at").agg(F.max("open_time").alias("__landing_max"))
-    before = Window.partitionBy("symbol").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = landings.select("symbol", "ingested_at", F.max("__landing_max").over(before).alias("__batch_before"))
-    seen = (
-        batch.join(prefix, ["symbol", "ingested_at"])
-        .join(earlier, "symbol", "left")
-        .withColumn("__max_before", F.greatest(F.col("__batch_before"), F.col("max_open_time")))
-    )
-    limit = F.col("__max_before") - F.expr(f"INTERVAL {int(allowed_lateness_minutes)} MINUTES")
-    return seen.withColumn("late", F.coalesce(F.col("open_time") < limit, F.lit(False))).drop(
-        "__max_before", "__batch_before", "max_open_time"
+    day = F.floor(F.unix_micros("ingested_at") / _DAY_MICROS).alias("__day")
+    landings = landings.groupBy("symbol", "ingested_at", day).agg(F.max("max_open_time").alias("__max"))
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    days = landings.groupBy("symbol", "__day").agg(F.max("__max").alias("__max"))
+    days = days.select("symbol", "__day", F.max("__max").over(earlier(["symbol"], "__day")).alias("__days_before"))
+    same_day = F.max("__max").over(earlier(["symbol", "__day"], "ingested_at"))
+    before = landings.withColumn("__same_day", same_day).join(days, ["symbol", "__day"]).select(
+        "symbol", "ingested_at", F.greatest("__same_day", "__days_before").alias("__before")
     )
+    limit = F.col("__before") - F.expr(f"INTERVAL {int(allowed_lateness_minutes)} MINUTES")
+    late = F.coalesce(F.col("open_time") < limit, F.lit(False))
+    return rows.join(before, ["symbol", "ingested_at"]).withColumn("late", late).drop("__before")
 
 
 def last_taken(rows: DataFrame) -> DataFrame:
@@ -74,51 +58,22 @@ def last_taken(rows: DataFrame) -> DataFrame:
     return best.select("symbol", "open_time", *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-def counted_writer(spark: SparkSession, paths: StreamPaths, allowed_lateness_minutes: int = 60):
-    counted_path = paths.table("counted")
-    maxima_path = paths.table("maxima")
+def received_writer(spark: SparkSession, paths: StreamPaths):
+    """Stores the rows of a micro-batch, and the greatest minute of each of its landings."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COUNTED_COLUMNS).persist()
-        try:
-            earlier = (
-                committed_before(spark, maxima_path, batch_id, MAXIMA)
-                .groupBy("symbol")
-                .agg(F.max("max_open_time").alias("max_open_time"))
-            )
-            marked = mark_late(rows, earlier, allowed_lateness_minutes)
-            fresh = last_taken(marked.filter(~F.col("late")).drop("late")).withColumn("day", F.to_date("open_time"))
-            if path_exists(spark, counted_path):
-                days = fresh.select("day").distinct()
-                current = spark.read.parquet(counted_path).join(days, "day", "left_semi")
-                merged = last_taken(current.drop("day").unionByName(fresh.drop("day")))
-            else:
-                merged = last_taken(fresh.drop("day"))
-            # The merge reads the partitions it replaces, so materialise it first.
-            merged = merged.withColumn("day", F.to_date("open_time")).checkpoint(eager=True)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(counted_path)
-            )
-            maxima = rows.groupBy("symbol").agg(F.max("open_time").alias("max_open_time"))
-            combined = maxima.unionByName(earlier).groupBy("symbol").agg(F.max("max_open_time").alias("max_open_time"))
-            write_batch(combined, batch_id, maxima_path)
-        finally:
-            rows.unpersist()
+        write_batch(batch.select(*COUNTED_COLUMNS), batch_id, paths.table("received"))
+        stored = spark.read.parquet(paths.table("received")).filter(F.col(BATCH) == batch_id)
+        landings = stored.groupBy("symbol", "ingested_at").agg(F.max("open_time").alias("max_open_time"))
+        write_batch(landings, batch_id, paths.table("landings"))
 
     return write
 
 
 def start_stream_features(
-    spark: SparkSession,
-    bars: DataFrame,
-    paths: StreamPaths,
-    allowed_lateness_minutes: int = 60,
-    available_now: bool = True,
+    spark: SparkSession, bars: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> StreamingQuery:
-    writer = bars.writeStream.foreachBatch(counted_writer(spark, paths, allowed_lateness_minutes)).option(
+    writer = bars.writeStream.foreachBatch(received_writer(spark, paths)).option(
         "checkpointLocation", paths.checkpoint("features")
     )
     if available_now:
@@ -126,9 +81,11 @@ def start_stream_features(
     return writer.start()
 
 
-def counted_features(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def counted_features(spark: SparkSession, paths: StreamPaths, allowed_lateness_minutes: int = 60) -> DataFrame:
     """Features of the counted bars (one per minute per symbol), rows with a known label."""
-    counted = spark.read.parquet(paths.table("counted")).select("symbol", "open_time", "close", "volume", "taker_buy_base_volume")
+    received = spark.read.parquet(paths.table("received")).drop(BATCH)
+    marked = mark_late(received, spark.read.parquet(paths.table("landings")), allowed_lateness_minutes)
+    counted = last_taken(marked.filter(~F.col("late"))).drop("ingested_at", "fetch_id")
     feats = [
         feat.label_feature(),
         feat.prev_close_feature(),

@@ -10,6 +10,7 @@ from barflow.ml import splits as S
 from barflow.operators import features as feat
 from barflow.operators import quality, reports
 from barflow.plans import silver
+from barflow.sources.events import bars_from_events
 
 
 def by_index(rows):
@@ -180,3 +181,18 @@ def test_label_horizon_counts_labels_beyond_ten_minutes(spark):
     assert out["labelled"] == len(minutes) - 10
     assert out["max_minutes"] == 100.0
     assert out["beyond_horizon"] == 10
+
+
+def test_event_bars_sum_small_and_huge_prices(spark):
+    rows = [("a", "2024-01-01 00:00:10", 0.123456789, 2, '{"k": 1}'), ("b", "2024-01-01 00:00:10", 1e15, 1, '{"k": 3}')]
+    table = spark.createDataFrame(rows, "event_type string, ts string, value double, user_id long, props string")
+    out = {r["symbol"]: r for r in bars_from_events(table.withColumn("ts", F.col("ts").cast("timestamp_ntz"))).collect()}
+    assert out["a"]["quote_asset_volume"] == out["a"]["taker_buy_quote_volume"] == 0.123456789
+    assert out["b"]["quote_asset_volume"] == 3e15 and out["b"]["taker_buy_quote_volume"] == 0.0
+
+
+def test_volume_that_is_not_a_number_shows_in_the_overlap(spark):
+    rows = [(1, "a", 1, float("nan")), (2, "a", 2, 5.0), (3, "a", 2, 6.0), (4, "b", 1, 5.0), (5, "b", 1, 6.0)]
+    table = spark.createDataFrame(rows, "id long, symbol string, open_time long, volume double")
+    out = {r["symbol"]: r["excess_volume"] for r in reports.history_overlap_report(table).collect()}
+    assert math.isnan(out["a"]) and out["b"] == 5.0

@@ -49,3 +49,13 @@ def test_fill_means_ignore_rows_dropped_earlier(spark):
     mean = sum(float(i) for i in range(4, 40)) / 36
     got = sorted(r["b"] for r in out.frame.collect())
     assert got == sorted([float(i) for i in range(4, 40)] + [mean] * 3)
+
+
+def test_null_policy_takes_wide_tables(spark):
+    # 70 columns: c40 is null in one row of 40, c65 in four.
+    rows = [("S", *[None if (c, i) == (40, 0) or c == 65 and i < 4 else float(i) for c in range(69)]) for i in range(40)]
+    out = quality.null_policy(spark.createDataFrame(rows, "symbol string, " + ", ".join(f"c{c} double" for c in range(69))))
+    assert {c: a for c, a in out.actions.items() if a != "none"} == {"c40": "drop", "c65": "fill"}
+    got = {r["c1"]: r["c65"] for r in out.frame.collect()}
+    mean = sum(range(4, 40)) / 36
+    assert len(got) == 39 and all(abs(v - (mean if i < 4 else i)) < 1e-9 for i, v in got.items())

@@ -86,7 +86,7 @@ def test_bar_streams_match_batch(spark, odd):
 def test_replayed_feature_batch_changes_nothing(spark, odd):
     paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
     bars = spark.read.schema(schemas.KLINE_BARS).parquet(os.path.join(odd, "kline_bars.parquet"))
-    write = stream_features.counted_writer(spark, paths)
+    write = stream_features.received_writer(spark, paths)
 
     def snapshot():
         rows = stream_features.counted_features(spark, paths).collect()
@@ -98,6 +98,16 @@ def test_replayed_feature_batch_changes_nothing(spark, odd):
     assert snapshot() == once
 
 
+def test_features_do_not_depend_on_file_order(spark, odd):
+    landing = tempfile.mkdtemp(prefix="barflow-landing-")
+    paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
+    # Equal parts cut through landings; the newest arrives first.
+    for part in reversed(_split_files(odd, "kline_bars", ["ingested_at", "fetch_id"], 3, landing)):
+        _land([part])
+        _run(lambda: stream_features.start_stream_features(spark, _stream(spark, landing, "kline_bars"), paths))
+    assert not compare(stream_features.counted_features(spark, paths), odd, expected.load("stream_features"))
+
+
 def test_scoring_stream_answers_every_request_once(spark, sf001):
     from pyspark.sql import functions as F
 
