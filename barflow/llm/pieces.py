@@ -28,7 +28,7 @@ _PARTS = re.compile(f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]+|{SPACE}*[^{SPACE}{_
 class PieceCoder:
     """Encodes texts to the piece ids of greatest total score, and decodes them."""
 
-    def __init__(self, model: bytes, cache_size: int = 600_000):
+    def __init__(self, model: bytes, cache_size: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_proto=model)
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         for i, text in enumerate(texts):
             part.append(text.as_py() or "")
             size += len(part[-1])
-            if size > 1 << 18 or i == len(texts) - 1:
+            if size > 1 << 16 or i == len(texts) - 1:
                 ids += coder.encode(part)
                 part, size = [], 0
         offsets = np.cumsum([0, *map(len, ids)])
