@@ -15,6 +15,10 @@ from barflow.llm.staging import staged
 
 #: Marks a boundary while a text is being cut; a text that holds it already stays one chunk.
 _CUT = "\x00\x1e\x00"
+#: A chunk is common if it makes up more than one in so many places, which leaves fewer such chunks than that.
+_COMMON = 1000
+#: The places of a common chunk are dealt over so many parts of a join.
+_PARTS = 64
 
 
 def line_chunks(text: Column) -> Column:
@@ -36,6 +40,16 @@ def line_chunks(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(_CUT)), F.array(text)).otherwise(F.split(marked, _CUT, -1))
 
 
+def _joined(rows: DataFrame, listed: DataFrame, common: DataFrame, how: str) -> DataFrame:
+    """Merge join on ``hash`` in which the rows of every common chunk are spread over several tasks."""
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("id", "place"), F.lit(_PARTS)).cast("int")).otherwise(0)
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    common = F.broadcast(common)
+    rows = rows.join(common, "hash", "left").withColumn("part", part).drop("common")
+    listed = listed.join(common, "hash", "left").withColumn("part", F.explode(parts)).drop("common")
+    return rows.join(listed.hint("merge"), ["hash", "part"], how).drop("part")
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every chunk of two or more lines that stands earlier, in any document, removed.
 
@@ -46,7 +60,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     alike; rows without an id come first.
 
     The lists of repeated and removed chunks grow with the corpus, so the joins with
-    them are always merge joins, never broadcasts.
+    them are always merge joins, never broadcasts.  Only the few chunks that make up
+    a set share of all places are broadcast, so that their rows can be spread.
     """
     rows = docs.select(
         F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -57,15 +72,18 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .filter(F.contains("chunk", F.lit("\n")))
         .withColumn("hash", F.xxhash64("chunk"))
     )
-    places = staged(chunks.select("hash", F.struct("id", "version", "place").alias("at")), "line-chunks")
-    repeated = places.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter("first <> last")
-    repeated = staged(repeated.select("hash", "first"), "repeated-chunks")
+    places = staged(chunks.select("hash", "id", "version", "place"), "line-chunks")
+    at = F.struct("id", "version", "place")
+    counted = places.groupBy("hash").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("n"))
+    repeated = staged(counted.filter("first <> last").select("hash", "first", "n"), "repeated-chunks")
+    common = repeated.filter(F.col("n") > places.count() / _COMMON).select("hash", F.lit(True).alias("common"))
     equal = (
-        chunks.select("hash", "chunk").join(repeated.select("hash").hint("merge"), "hash", "left_semi")
+        _joined(chunks, repeated.select("hash"), common, "left_semi")
         .groupBy("hash").agg((F.min("chunk") == F.max("chunk")).alias("equal")).filter("equal").select("hash")
     )
     gone = (
-        places.join(repeated.join(equal, "hash"), "hash").filter("at <> first").select("at.*")
+        _joined(places, repeated.join(equal, "hash").select("hash", "first"), common, "inner")
+        .filter(at != F.col("first"))
         .groupBy("id", "version").agg(F.collect_set("place").alias("gone"))
     )
     gone = staged(gone, "removed-chunks").toDF("gone_id", "gone_version", "gone")

@@ -165,7 +165,9 @@ def test_held_out_languages(spark):
     assert language_id.fit(docs.limit(0)) is None and language_id.identify(docs, None).filter("rejected").count() == 0
 
 
-def test_repeated_line_chunks_go_and_the_rest_stays(spark, texts):
+@pytest.mark.parametrize("common", [1000, 1])
+def test_repeated_line_chunks_go_and_the_rest_stays(spark, common, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COMMON", common)
     rng = random.Random(8)
     passage = [f"shared line {i}" for i in range(12)]
     own = lambda n: [_text(rng, 6).replace("\n", " ") + str(rng.random()) for _ in range(n)]
