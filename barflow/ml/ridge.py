@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REG_PARAM = 0.01
 
 
-def _moments(train: DataFrame, keys: Sequence[str], width: int, x: str, y: str) -> DataFrame:
+def moments(train: DataFrame, keys: Sequence[str], width: int, x: str, y: str) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.avg(y).alias("my"),
@@ -96,6 +96,33 @@ def solve_standardised_ridge(row, width: int, reg: float) -> dict:
 MODEL_COLUMNS = "train_rows bigint, means array<double>, scales array<double>, intercept double, coefficients array<double>"
 
 
+def running_moments(parts: pd.DataFrame, width: int) -> list[dict]:
+    """Co-moments of the first part, the first two parts and so on, merged from those of each part alone."""
+    n, mean, cov = 0, np.zeros(width + 1), np.zeros((width + 1, width + 1))
+    out = []
+    for row in parts.to_dict("records"):
+        own_mean = np.array([*[row[f"mx{j}"] for j in range(width)], row["my"]])
+        own_cov = np.zeros_like(cov)
+        own_cov[width, width] = row["vy"]
+        for j in range(width):
+            own_cov[j, width] = own_cov[width, j] = row[f"cy{j}"]
+            for l in range(j, width):
+                own_cov[j, l] = own_cov[l, j] = row[f"c{j}_{l}"]
+        total = n + row["n"]
+        gap = own_mean - (mean if n else own_mean)
+        # Means of a constant column differ by rounding alone, which must not count as variance.
+        gap[np.abs(gap) <= 1e-12 * np.abs(own_mean)] = 0
+        cov = (n * cov + row["n"] * own_cov) / total + np.outer(gap, gap) * n * row["n"] / total**2
+        mean, n = own_mean - gap * n / total, total
+        merged = {"n": n, "my": mean[width], "vy": cov[width, width]}
+        for j in range(width):
+            sample_var = cov[j, j] * n / (n - 1) if n > 1 else float("nan")
+            merged |= {f"mx{j}": mean[j], f"sx{j}": np.sqrt(sample_var), f"cy{j}": cov[j, width]}
+            merged |= {f"c{j}_{l}": cov[j, l] for l in range(j, width)}
+        out.append(merged)
+    return out
+
+
 def fit_grouped_ridge(
     train: DataFrame,
     keys: Sequence[str],
@@ -106,8 +133,8 @@ def fit_grouped_ridge(
 ) -> DataFrame:
     """One standardised ridge model per key: ``keys`` plus :data:`MODEL_COLUMNS`."""
     keys = list(keys)
-    moments = _moments(train, keys, width, x, y)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in moments.schema.fields if f.name in keys)
+    sums = moments(train, keys, width, x, y)
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sums.schema.fields if f.name in keys)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -115,7 +142,7 @@ def fit_grouped_ridge(
             out.append({**{k: r[k] for k in keys}, **solve_standardised_ridge(r, width, reg)})
         return pd.DataFrame(out, columns=[*keys, "train_rows", "means", "scales", "intercept", "coefficients"])
 
-    return moments.groupBy(*keys).applyInPandas(solve, schema=f"{key_schema}, {MODEL_COLUMNS}")
+    return sums.groupBy(*keys).applyInPandas(solve, schema=f"{key_schema}, {MODEL_COLUMNS}")
 
 
 def standardise(means: str = "means", scales: str = "scales", x: str = "features") -> Column:

@@ -16,15 +16,24 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.ml import models as M
-from barflow.ml.ridge import fit_grouped_ridge, grouped_predictions, regression_metrics
+from barflow.ml.ridge import (
+    MODEL_COLUMNS,
+    fit_grouped_ridge,
+    grouped_predictions,
+    moments,
+    regression_metrics,
+    running_moments,
+    solve_standardised_ridge,
+)
 from barflow.ml.splits import (
     FAILURE_STATUSES,
     TRAIN_RATIO,
     SplitError,
+    audit_columns,
     audit_per_key,
     check_audit,
     split_audit,
@@ -33,7 +42,7 @@ from barflow.ml.splits import (
     split_size,
     usable_rows,
 )
-from barflow.operators.sequence import row_numbers
+from barflow.operators.sequence import cumulative_counts, row_numbers
 from barflow.schemas import MODEL_FEATURES
 
 log = logging.getLogger(__name__)
@@ -289,50 +298,81 @@ def monthly_cutoffs(history: DataFrame) -> DataFrame:
     )
 
 
+def _instants(times) -> Column:
+    return F.array(*[F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in times]).cast("array<timestamp_ntz>")
+
+
+def _segment(times) -> Column:
+    """How many of ``times`` are at or before the row's time."""
+    return F.size(F.filter(_instants(times), lambda t: t <= F.col("open_time"))).alias("segment")
+
+
+def _split_at_cutoffs(history: DataFrame, usable: DataFrame, cutoffs: list) -> list[dict]:
+    """Per cutoff, in order: rows known, usable rows, training size and the time at which the test rows begin."""
+    loaded = dict(history.groupBy(_segment(cutoffs)).count().collect())
+    known = dict(usable.groupBy(_segment(cutoffs)).count().collect())
+    out, n_loaded, n_usable = [], 0, 0
+    for i, cutoff in enumerate(cutoffs):
+        n_loaded, n_usable = n_loaded + loaded.get(i, 0), n_usable + known.get(i, 0)
+        out.append({"cutoff": cutoff, "loaded_rows": n_loaded, "usable_rows": n_usable, "k": split_size(n_usable)})
+    sizes = F.array(*[F.lit(k) for k in sorted({row["k"] for row in out})]).cast("array<bigint>")
+    reached = lambda k: (k > F.col("rows_before")) & (k <= F.col("rows_before") + F.col("rows_at"))
+    cuts = cumulative_counts(usable, "open_time").select(F.explode(F.filter(sizes, reached)), "open_time")
+    at = dict(cuts.collect())
+    return [row | {"cut_time": at.get(row["k"])} for row in out]
+
+
 def retrain_on_history(history: DataFrame, cutoffs: DataFrame | None = None, model_path: str | None = None) -> DataFrame:
     """Refit on the history known at each cutoff, independently, and score each refit.
 
-    Every usable row joins the cutoffs after it (a small, calendar-bounded
-    table), so all refits run as one grouped job instead of a driver loop.
-    The per-cutoff cut is the time of the cutoff's k-th usable row.
+    The training rows of a cutoff are all usable rows before its cut, so each row
+    is read once: co-moments are taken per segment of time between cuts, and those
+    of a cutoff are merged from its segments.  Only test rows are scored once for
+    every cutoff that tests them.  The driver holds a few numbers per cutoff, and
+    there is one cutoff a month unless ``cutoffs`` says otherwise.
     """
-    width = len(MODEL_FEATURES)
+    spark, width = history.sparkSession, len(MODEL_FEATURES)
     cutoffs = cutoffs if cutoffs is not None else monthly_cutoffs(history)
-    cutoffs = F.broadcast(cutoffs.select("cutoff").distinct())
-    # Rows known at each cutoff: counts per month, summed over the months before the cutoff.
-    monthly = history.groupBy(_month_start(F.col("open_time")).alias("month")).agg(F.count(F.lit(1)).alias("__n"))
-    loaded = (
-        cutoffs.join(F.broadcast(monthly), F.col("month") < F.col("cutoff"), "left")
-        .groupBy("cutoff")
-        .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("loaded_rows"))
-    )
+    instants = sorted(row[0] for row in cutoffs.select("cutoff").dropna().distinct().collect())
     usable = usable_rows(history, MODEL_FEATURES).select("id", "open_time", "features", "label")
-    per_cutoff = usable.join(cutoffs, F.col("open_time") < F.col("cutoff"))
-    frame, table = split_by_time_per_key(per_cutoff, ["cutoff"])
-    all_cutoffs = cutoffs.join(loaded, "cutoff", "left").select(
-        "cutoff", F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows")
-    )
-    audit = audit_per_key(all_cutoffs, frame, table, ["cutoff"])
-    passing = audit.filter(~F.col("status").isin(*FAILURE_STATUSES)).select("cutoff")
-    train = frame.filter(F.col("split") == "train").join(passing, "cutoff", "left_semi")
-    models = fit_grouped_ridge(train, ["cutoff"], width)
+    splits = _split_at_cutoffs(history, usable, instants)
+
+    cuts = sorted({row["cut_time"] for row in splits if row["cut_time"]})
+    train = usable.withColumn("segment", _segment(cuts)).filter(F.col("segment") < len(cuts))
+    last = train.groupBy("segment").agg(F.max("open_time").alias("train_max_time"))
+    parts = moments(train, ["segment"], width, "features", "label").join(last, "segment").toPandas().sort_values("segment")
+    merged = dict(zip(parts["segment"], zip(running_moments(parts, width), parts["train_max_time"]), strict=True))
+    fits = {}
+    for row in splits:
+        before = [s for s in merged if row["cut_time"] and s <= cuts.index(row["cut_time"])]
+        sums, latest = merged[max(before)] if before else ({"n": 0}, None)
+        row["train_rows"] = int(sums["n"])
+        row["test_rows"] = row["usable_rows"] - row["train_rows"] if row["cut_time"] else 0
+        row["train_max_time"] = latest and latest.to_pydatetime()
+        row["test_min_time"] = row["cut_time"]
+        if before:
+            fits[row["cutoff"]] = solve_standardised_ridge(sums, width, M.REG_PARAM)
+
+    counts = "loaded_rows bigint, usable_rows bigint, k bigint, train_rows bigint, test_rows bigint"
+    times = "cutoff timestamp_ntz, cut_time timestamp_ntz, train_max_time timestamp_ntz, test_min_time timestamp_ntz"
+    audit = audit_columns(spark.createDataFrame(splits, f"{times}, {counts}"))
+    failed = F.col("status").isin(*FAILURE_STATUSES)
+    passing = [row[0] for row in audit.filter(~failed).select("cutoff").collect()]
+    models = spark.createDataFrame([{"cutoff": c, **fits[c]} for c in passing], f"cutoff timestamp_ntz, {MODEL_COLUMNS}")
     if model_path:
         models.write.mode("overwrite").parquet(f"{model_path}/by_cutoff")
-        served = models.sparkSession.read.parquet(f"{model_path}/by_cutoff")
-        latest = served.agg(F.max("cutoff").alias("cutoff"))
-        served.join(latest, "cutoff").write.mode("overwrite").parquet(f"{model_path}/served")
-        models = served
-    test = frame.filter(F.col("split") == "test")
-    metrics = regression_metrics(grouped_predictions(test, models, ["cutoff"]), ["cutoff"])
-    return audit.join(metrics.drop("rows"), "cutoff", "left").select(
-        "cutoff",
-        *[
-            F.when(F.col("status").isin(*FAILURE_STATUSES), F.lit(None)).otherwise(F.col(c)).alias(c)
-            if c in ("rmse", "mae", "r2")
-            else F.col(c)
-            for c in PER_KEY_COLUMNS
-        ],
+        models = spark.read.parquet(f"{model_path}/by_cutoff")
+        latest = models.agg(F.max("cutoff").alias("cutoff"))
+        models.join(latest, "cutoff").write.mode("overwrite").parquet(f"{model_path}/served")
+
+    tested = [row for row in splits if row["cutoff"] in set(passing)]
+    spans = F.arrays_zip(
+        _instants(row["cut_time"] for row in tested).alias("start"), _instants(row["cutoff"] for row in tested).alias("end")
     )
+    in_span = lambda span: (span["start"] <= F.col("open_time")) & (F.col("open_time") < span["end"])
+    test = usable.withColumn("span", F.explode(F.filter(spans, in_span))).withColumn("cutoff", F.col("span.end"))
+    metrics = regression_metrics(grouped_predictions(test, models, ["cutoff"]), ["cutoff"])
+    return audit.join(metrics.drop("rows"), "cutoff", "left").select("cutoff", *PER_KEY_COLUMNS)
 
 
 __all__ = [
