@@ -182,6 +182,17 @@ def test_repeated_line_chunks_go_and_the_rest_stays(spark, common, monkeypatch):
     assert [out[i].text for i in range(3, len(made))] == [*ODD]
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rng = random.Random(12)
+    own = lambda n: [f"own {rng.random()}" for _ in range(n)]
+    passages = [[f"passage {k} line {i}" for i in range(2 + k % 7)] for k in range(28)]
+    made = [own(3) + p + own(2) for p in passages] + [own(1) + p + own(4) for p in passages] + [own(2) + ["passage 3 line 1"] + own(2)]
+    out = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, ["\n".join(x) for x in made])).collect()}
+    for i, lines in enumerate(made):
+        gone = 28 <= i < 56
+        assert out[i].split("\n") == [x for x in lines if not gone or x.startswith("own")]
+
+
 def test_urls_and_archive_match_their_sql(spark):
     urls = ["http://a.org/x", "https://WWW.Example.org/en/12?q=://", "http://example.org/es/", "x://b.com/fr/1#a", "b.com/de/", None,
             "http://b.com/de/z", "http://xcom/fr/", "http://example.org", "ftp://org/", "http://user.example.org/en/2"]
