@@ -1,10 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds find passages, Smith-Waterman alignment judges them.
+"""Benchmark decontamination: n-gram seeds find passages, Smith-Waterman alignment judges them.
 
 A copy of a test item that was edited or paraphrased still shares some runs of
 words with it.  Those runs are the seeds: a filter of fixed size finds them in the
-documents, and only the passages around them leave the scan.  Seeds that are far
-more common than the rest of their item are phrases of the language, not traces of
-the item, and are dropped.  What remains is aligned word by word with the item.
+documents, and only the passages around them leave the scan.  Every passage that
+shares a seed with an item is aligned with it word by word, however common the seed:
+one that many documents hold may be a phrase of the language or an often copied item.
 """
 
 from __future__ import annotations
@@ -132,17 +132,16 @@ def find_leaks(
     near = staged(rows.mapInArrow(passages, f"id {id_type}, start int, codes array<bigint>, seeds array<bigint>"), "passages")
 
     hits = near.select("id", "start", F.explode("seeds").alias("seed"))
-    common = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("n")), "seed")
-    usual = common.groupBy("item").agg(F.percentile("n", F.lit(0.5)).alias("usual"))
-    rare = common.join(usual, "item").filter(F.col("n") <= 10 * F.col("usual")).select("item", "seed")
-    pairs = staged(hits.join(rare, "seed").select("id", "start", "item").distinct(), "passage-items")
+    pairs = staged(hits.join(seeds, "seed").select("id", "start", "item").distinct(), "passage-items")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [
-                alignment_score(word_codes(item.as_py()), codes.values.to_numpy())
-                for item, codes in zip(batch.column("item_text"), batch.column("codes"), strict=True)
-            ]
+            scores = []
+            for text, codes in zip(batch.column("item_text"), batch.column("codes"), strict=True):
+                item, passage = word_codes(text.as_py()), codes.values.to_numpy()
+                # No alignment matches more of the item's words than the passage holds.
+                possible = np.isin(item, passage).sum() / len(item) >= min_score
+                scores.append(alignment_score(item, passage) if possible else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("item"), pa.array(scores, pa.float64())], ["id", "item", "score"]
             )

@@ -142,6 +142,16 @@ def test_leaks_found_whole_and_edited_and_clean_documents_left(spark):
     assert decontamination.find_leaks(_docs(spark, texts), items.limit(0)).count() == 0
 
 
+def test_leaks_found_however_many_share_an_edit(spark):
+    words = [f"w{i}" for i in range(30)]
+    one_in_six = " ".join("new" if i % 6 == 5 else w for i, w in enumerate(words))
+    one_seed_left = " ".join("new" if i % 4 == 0 and i else w for i, w in enumerate(words))
+    texts = [" ".join(words)] + [one_in_six] * 15 + [one_seed_left] * 15 + ["w0 w1 w2 w3 and more"] * 15
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id bigint, text string")
+    found = {r.doc_id for r in decontamination.find_leaks(_docs(spark, texts), items).collect()}
+    assert found == set(range(31))
+
+
 def test_alignment_score_matches_the_plain_table():
     rng = np.random.default_rng(1)
     for _ in range(20):
