@@ -1,6 +1,8 @@
-"""SentencePiece encoding and decoding: an Aho-Corasick automaton over the pieces drives a single-pass Viterbi.
+"""SentencePiece encoding and decoding, with the ids that the vocabulary's own encoder gives.
 
-The automaton reads the normalised text once.  At every position its output links
+The scores of a BPE vocabulary are merge ranks, so its texts are segmented by merging
+in the order of rank.  For other vocabularies the scores of a segmentation add up, and
+an Aho-Corasick automaton over the pieces drives a single-pass Viterbi.  The automaton reads the normalised text once.  At every position its output links
 give all pieces that end there, and each relaxes the best score of a segmentation
 up to that position.  Where no piece of the model can span a place, as before a
 space, the text is cut, and each distinct part is solved once.
@@ -26,10 +28,11 @@ _PARTS = re.compile(f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]+|{SPACE}*[^{SPACE}{_
 
 
 class PieceCoder:
-    """Encodes texts to the piece ids of greatest total score, and decodes them."""
+    """Encodes texts to piece ids, by merge rank or greatest total score as the vocabulary asks, and decodes them."""
 
     def __init__(self, model: bytes, cache_size: int = 200_000):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         self.library = SentencePieceProcessor(model_proto=model)
         ids = range(self.library.vocab_size())
@@ -56,6 +59,14 @@ class PieceCoder:
             self.surface[i] = bytes([byte])
         self.surface[self.unknown] = " ⁇ ".encode()
         self.prefix = self.library.normalize("a").startswith(SPACE)
+        self.merger, proto = None, ModelProto.FromString(model)
+        if proto.trainer_spec.model_type == TrainerSpec.BPE:
+            # It gets words that are normalised already, and must leave them as they are.
+            proto.normalizer_spec.Clear()
+            proto.normalizer_spec.name = "identity"
+            for change in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
+                setattr(proto.normalizer_spec, change, False)
+            self.merger = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.known: dict[str, bytes] = {}
         self.cache_size = cache_size
 
@@ -123,6 +134,10 @@ class PieceCoder:
             out[i] = np.array([x for row in spelled for x in row], np.int32).tobytes()
         return out
 
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Every word's segmentation by merge rank, as 32-bit ids."""
+        return [np.array(ids, np.int32).tobytes() for ids in self.merger.encode(words, num_threads=1)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         normal = [self.library.normalize(text) for text in texts]
         words = [self.parts.findall(text) for text in normal]
@@ -131,7 +146,7 @@ class PieceCoder:
             self.known.clear()
             new = set().union(*words)
         new = list(new)
-        self.known.update(zip(new, self.segment(new), strict=True))
+        self.known.update(zip(new, self.merge(new) if self.merger else self.segment(new), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in words]
 
     def decode(self, ids: list[int]) -> str:

@@ -130,6 +130,18 @@ def test_pieces_round_trip_and_best_score(spark, texts):
         assert coder.scores[ids].sum() + (coder.unknown_score if spelled else 0) == pytest.approx(best[-1])
 
 
+def test_pieces_equal_the_library(spark, texts):
+    from sentencepiece import SentencePieceProcessor
+
+    path = jobs.tokenizer_path("piece_bpe_32k.model")
+    rng = random.Random(13)
+    marks = ["nation", "Überstraße", " ", "  ", "\n", "▁", "日本", "𓀀", "12", "don't", "é", ".", "<s>", "\t", "x" * 40, "internationally"]
+    mixed = texts + ["".join(rng.choice(marks) for _ in range(60)) for _ in range(40)]
+    rows = pieces.encode(_docs(spark, mixed), path).collect()
+    library = SentencePieceProcessor(model_file=path)
+    assert [r.piece_ids for r in sorted(rows)] == [library.encode(t or "") for t in mixed]
+
+
 def test_leaks_found_whole_and_edited_and_clean_documents_left(spark):
     rng = random.Random(2)
     item = " ".join(f"w{rng.randint(0, 500)}" for _ in range(30)).split()
