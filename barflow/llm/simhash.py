@@ -1,7 +1,7 @@
 """SimHash near-duplicates, found by meeting in the middle between fingerprints.
 
 Two fingerprints that differ in at most d bits have a value within d/2 bits of
-both.  So every distinct fingerprint emits all its variants within that half
+both; for an odd d, half a bit less from one and half a bit more from the other.  So every distinct fingerprint emits all its variants within that half
 radius; a shuffle brings equal variants together, and fingerprints that share one
 are compared.  No bits are left out of the search, so no pair within d is missed.
 """
@@ -79,7 +79,8 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = 4, bucket_variants: int
     The bucket of a variant is then known from its fingerprint and its mask alone,
     so a fingerprint travels once to each bucket that some of its variants fall
     into, and the variants themselves are written out only there.  Fingerprints
-    that share a variant are linked to the least of them, not pair by pair.  With
+    that share a variant are linked to the least of those within the smaller half of
+    ``max_bits`` from it, which is near enough to all of them, not pair by pair.  With
     many buckets the search runs in several passes, to bound the disk it needs.
     """
     masks = ball((max_bits + 1) // 2)
@@ -120,9 +121,11 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = 4, bucket_variants: int
         found = np.flatnonzero(shared[place] == variants)
         sender = np.concatenate([np.repeat(own[low[i] : high[i]], len(parts[i])) for i in some])[found]
         place = place[found]
-        least = np.full(len(shared), np.iinfo(np.uint64).max)
-        np.minimum.at(least, place, sender)
-        near = (sender != least[place]) & (np.bitwise_count(sender ^ least[place]) <= max_bits)
+        inner = np.bitwise_count(sender ^ shared[place]) <= max_bits // 2
+        least, some_inner = np.full(len(shared), np.iinfo(np.uint64).max), np.zeros(len(shared), bool)
+        np.minimum.at(least, place[inner], sender[inner])
+        some_inner[place[inner]] = True
+        near = some_inner[place] & (sender != least[place])
         links = np.unique(np.stack([sender[near], least[place][near]], axis=1), axis=0).view(np.int64)
         return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 

@@ -97,6 +97,24 @@ def test_fingerprint_search_misses_no_pair_within_four_bits(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("max_bits", [1, 3])
+def test_fingerprint_search_links_odd_distances(spark, max_bits):
+    values = [5, 8, 12, 13, 1 << 40, (1 << 40) + 7, (1 << 40) + 127, 255 << 50]
+    links = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"), max_bits).collect()
+    groups = lambda pairs: {v: min(reached(v, pairs)) for v in values}
+
+    def reached(value, pairs):
+        seen, new = set(), {value}
+        while new:
+            seen |= new
+            new = {b for pair in pairs for a, b in (pair, pair[::-1]) if a in seen} - seen
+        return seen
+
+    near = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= max_bits]
+    assert all((a ^ b).bit_count() <= max_bits for a, b in links)
+    assert groups([tuple(x) for x in links]) == groups(near)
+
+
 def test_token_counts_equal_the_library(spark, texts):
     from tokenizers import Tokenizer
 
