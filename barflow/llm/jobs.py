@@ -13,10 +13,12 @@ from barflow.llm import (
     language_id,
     line_dedup,
     pieces,
+    secret_scan,
     simhash,
     substring_dedup,
     token_counts,
     url_filter,
+    vector_codes,
     warc,
 )
 from barflow.llm.staging import table
@@ -106,3 +108,27 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier text of 100 bytes or more, and a digest of what is left."""
     return substring_dedup.remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def vector_codes_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error this makes, of the vector and of its whole label."""
+    codes, books = vector_codes.encode_vectors(table(spark, tables_dir, "embeddings"), keep=("label",))
+    by_label = codes.groupBy(F.col("label").alias("its_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("its_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, a digest of their places, and all places."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    forms = [kind for kind, *_ in secret_scan.FORMS]
+    known = F.filter("secrets", lambda s: s["kind"].isin(forms))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in forms],
+        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"),
+    )
