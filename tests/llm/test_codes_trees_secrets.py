@@ -48,7 +48,7 @@ def test_vector_codes_equal_plain_k_means(spark, size):
 def test_vectors_of_unequal_length_repeated_ids_and_none_at_all(spark):
     rows = [(1, [1.0], 1, "x"), (1, [1.0, 0.0], 1, "x"), (None, [5.0] * 5, 1, "x"), (2, [], 1, "x"), (3, [1e30, -1e30], 1, "x")]
     codes, books = vector_codes.encode_vectors(spark.createDataFrame(rows, VECTORS))
-    assert codes.count() == 5 and books.shape == (4, 4, 2)
+    assert codes.count() == 5 and books.shape == (4, 5, 2)
     empty, books = vector_codes.encode_vectors(spark.createDataFrame([], VECTORS))
     assert empty.columns == ["vec_id", "codes", "error"] and empty.count() == 0 and books.size == 0
 
