@@ -6,6 +6,7 @@ statement in DuckDB and compare its rows with the Spark job's.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -14,7 +15,9 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The statement ``name``; in it, ``{{other}}`` stands for the text of another one."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: load(other[1]), text)
 
 
 def all_queries() -> dict[str, str]:

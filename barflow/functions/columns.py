@@ -48,6 +48,18 @@ def lenient_long(text) -> Column:
     return F.trim(col(text)).try_cast("bigint")
 
 
+def only_json_value(text, value_type: str) -> Column:
+    """``text`` parsed as ``value_type``; NULL unless the text is one JSON value of that type and nothing else.
+
+    The parser stops where its value ends and never sees what follows.  So the text is put into
+    an array, which only ``]`` can end too early, and into an object, which only ``}`` can;
+    text that follows the value breaks at least one of them.
+    """
+    in_array = F.from_json(F.concat(F.lit('{"v":['), col(text), F.lit("]}")), f"v array<{value_type}>")["v"]
+    in_object = F.from_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"whole":1}')), "whole int")["whole"]
+    return F.when((F.size(in_array) == 1) & (in_object == 1), F.get(in_array, 0))
+
+
 def is_decimal_text(text) -> Column:
     return col(text).rlike(DECIMAL_TEXT)
 

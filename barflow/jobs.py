@@ -199,6 +199,11 @@ def scheduled_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.scheduled_etl(spark, responses(spark, tables_dir), new_run_dir(spark, "scheduled_etl"))
 
 
+def rebuild_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History built anew from all landed responses: last versions, real labels only."""
+    return etl.rebuild_history(spark, responses(spark, tables_dir), new_run_dir(spark, "rebuild_history"))
+
+
 def conform_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History in the declared table's names, types and column order."""
     return etl.conform_history(history(spark, tables_dir))
@@ -298,6 +303,11 @@ def late_bar_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_bar_report(bars(spark, tables_dir))
 
 
+def resample_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles from the landed minute bars."""
+    return reports.resample_bars(bars(spark, tables_dir))
+
+
 def correlation_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.correlation_matrix(history(spark, tables_dir))
 
@@ -448,6 +458,16 @@ def retrain_on_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.retrain_on_history(history(spark, tables_dir), model_path=path)
 
 
+def walk_forward_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the periodically refitted model was worth, month by month."""
+    return training.walk_forward_backtest(history(spark, tables_dir), new_run_dir(spark, "walk_forward_backtest"))
+
+
+def feature_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served feature values against those the model was trained on."""
+    return training.feature_drift(history(spark, tables_dir), read_table(spark, tables_dir, "prediction_log"))
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -472,6 +492,11 @@ def score_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.score_valid(pipeline, validated).select("request_id", "prediction")
 
 
+def latest_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every symbol's price ten minutes ahead, from its newest landed bars."""
+    return serving.latest_forecast(_served_pipeline(spark, tables_dir, "latest_forecast"), bars(spark, tables_dir))
+
+
 def _score_and_log(spark: SparkSession, tables_dir: str, job: str):
     pipeline = _served_pipeline(spark, tables_dir, job)
     return serving.score_and_log(
@@ -561,6 +586,19 @@ def stream_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_feat.counted_features(spark, paths)
 
 
+def stream_feature_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows appended once each, when final; bars land in four parts, and the stream restarts after each."""
+    from barflow.streaming import features as stream_feat
+    from barflow.streaming.ingest import StreamPaths, run_available
+
+    paths = StreamPaths(new_run_dir(spark, "stream_feature_rows"))
+    landing = paths.table("landing")
+    for _ in stream_feat.land_in_order(bars(spark, tables_dir), landing, parts=4):
+        landed = spark.readStream.schema(schemas.KLINE_BARS).parquet(landing)
+        run_available(stream_feat.start_feature_rows(spark, landed, paths))
+    return stream_feat.feature_rows(spark, paths)
+
+
 def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests answered and logged as they arrive, each exactly once."""
     from barflow.streaming import scoring

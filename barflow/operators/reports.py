@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import ntz_epoch_seconds, zoned_epoch_seconds
+from barflow.operators.integrity import greatest_per_key
 from barflow.operators.sequence import Feature, add_sequence_features, lag_of, lead_of
 
 HISTORY_NUMERIC = [
@@ -219,3 +220,28 @@ def label_horizon_report(bars: DataFrame, horizon: int = 10) -> DataFrame:
             F.count_if(F.col("__span") > horizon).cast("bigint").alias("beyond_horizon"),
         )
     )
+
+
+def resample_bars(bars: DataFrame, minutes: int = 60) -> DataFrame:
+    """Longer candles from minute bars: one per symbol and interval of ``minutes`` that holds a bar.
+
+    Of several rows for one minute the one landed last counts.  Intervals follow each other from
+    midnight.  The first bar gives the open and the last one the close, even if null; gaps are
+    not filled, ``minutes`` tells how many bars a candle has.
+    """
+    if minutes < 1 or 1440 % minutes:
+        raise ValueError("an interval must divide the day evenly")
+    counted = greatest_per_key(bars, ["symbol", "open_time"], ["ingested_at", "fetch_id"])
+    day = F.to_date("open_time").cast("timestamp_ntz")
+    place = F.floor(F.timestamp_diff("MINUTE", day, F.col("open_time")) / minutes) * minutes
+    start = F.timestamp_add("MINUTE", place, day)
+    summed = ["quote_asset_volume", "number_of_trades", "taker_buy_base_volume", "taker_buy_quote_volume"]
+    candles = counted.groupBy("symbol", start.alias("__start")).agg(
+        F.min_by("open", "open_time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "open_time").alias("close"), F.sum("volume").alias("volume"), *[F.sum(c).alias(c) for c in summed],
+        F.count(F.lit(1)).alias("minutes"),
+    )
+    close_time = F.timestamp_add("MILLISECOND", F.lit(minutes * 60_000 - 1), F.col("__start")).alias("close_time")
+    return candles.select(
+        "symbol", F.col("__start").alias("open_time"), "open", "high", "low", "close", "volume", close_time, *summed, "minutes"
+    )

@@ -3,9 +3,9 @@
 Every sink is Parquet with a declared schema.  Appends are keyed so that a
 rerun after a stop neither loses nor repeats work:
 
-* the scheduled ETL lists every fetch that it has handled, and writes each
-  run's Bronze, quarantine, Silver and history rows into folders of their own,
-  so a rerun of an unfinished run replaces only that run's partial output;
+* each run of the scheduled ETL lists the fetches that it has handled, and
+  its Bronze, quarantine, Silver and history rows count from its commit on;
+* a rebuild of the history takes the place of the one before when it is complete;
 * the idempotent history append only adds (symbol, minute) keys that history
   does not hold yet.
 """
@@ -16,11 +16,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barflow import schemas
+from barflow.operators.features import silver_features
 from barflow.operators.integrity import greatest_per_key, new_keys_only
 from barflow.operators.sequence import row_numbers
 from barflow.plans.silver import bronze_to_silver
+from barflow.sources.commits import commit_run, committed_runs, latest_run, new_run, read_parts, write_part
 from barflow.sources.paths import path_exists
 from barflow.sources.payloads import accepted_bars, parse_bodies, rejected_payloads
 from barflow.sources.tables import read_by_day, write_by_day
@@ -50,41 +53,72 @@ def fetch_silver(bronze: DataFrame) -> DataFrame:
     return bronze_to_silver(bars, keys=["fetch_id"])
 
 
-def _replaced(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` in place of what an unfinished run left at ``path``, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+FETCHES = StructType([StructField("fetch_id", LongType())])
 
 
 def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) -> DataFrame:
     """Process every landed fetch that no earlier run has handled; return all history rows.
 
-    Each run has a number of its own, and its Bronze, quarantine, Silver and
-    history rows go to the folder ``batch=<number>`` of their tables.  The
-    ``fetches`` table lists the fetches that each run handled, rejected and
-    empty ones too.  It is written last: a run that stopped before is repeated
-    under the same number, which replaces what it left.
+    Each run writes its Bronze, quarantine, Silver and history rows into parts of its own,
+    with the list of the fetches that it handled, rejected and empty ones too.  Its
+    commit makes all of them count at once.  A run that stops before counts for nothing, and the
+    next one takes its fetches up again.
     """
-    ledger_path, history_path = f"{workspace}/fetches", f"{workspace}/history"
-    pending, batch = responses, 0
-    if path_exists(spark, ledger_path):
-        ledger = spark.read.schema("fetch_id bigint, batch bigint").parquet(ledger_path)
-        batch = (ledger.agg(F.max("batch")).first()[0] or 0) + 1
-        pending = responses.join(ledger.select("fetch_id").distinct(), "fetch_id", "left_anti")
-    pending = parse_bodies(pending).drop("body").persist()
+    runs = committed_runs(spark, f"{workspace}/runs")
+    handled = read_parts(spark, f"{workspace}/fetches", runs, FETCHES)
+    pending = parse_bodies(responses.join(handled.distinct(), "fetch_id", "left_anti")).drop("body").persist()
     try:
         if not pending.isEmpty():
-            part = f"batch={batch}"
-            _replaced(rejected_payloads(pending), f"{workspace}/quarantine/{part}")
-            bronze = _replaced(accepted_bars(pending), f"{workspace}/bronze/{part}")
-            silver = _replaced(fetch_silver(bronze), f"{workspace}/silver/{part}")
-            _replaced(silver, f"{history_path}/{part}")
-            _replaced(pending.select("fetch_id").distinct(), f"{ledger_path}/{part}")
+            run = new_run()
+            write_part(rejected_payloads(pending), f"{workspace}/quarantine", run)
+            bronze = write_part(accepted_bars(pending), f"{workspace}/bronze", run)
+            silver = write_part(fetch_silver(bronze), f"{workspace}/silver", run)
+            write_part(silver, f"{workspace}/history", run)
+            write_part(pending.select("fetch_id").distinct(), f"{workspace}/fetches", run)
+            commit_run(spark, f"{workspace}/runs", run)
     finally:
         pending.unpersist()
-    if not path_exists(spark, history_path):
-        return spark.createDataFrame([], schemas.FETCH_SILVER)
-    return spark.read.schema(schemas.FETCH_SILVER).parquet(history_path).drop("batch")
+    return read_parts(spark, f"{workspace}/history", committed_runs(spark, f"{workspace}/runs"), schemas.FETCH_SILVER)
+
+
+def last_versions(responses: DataFrame) -> DataFrame:
+    """The bar that counts for each minute of a symbol: the last one received, its nulls included.
+
+    Last means the response with the greatest ``fetched_at``, then ``fetch_id``, and within it the
+    last element.  Bars without a time are left out.
+    """
+    received = accepted_bars(responses).filter(F.col("open_time").isNotNull())
+    received = received.join(responses.select("fetch_id", "fetched_at"), "fetch_id")
+    last = F.max_by(F.struct(*schemas.BAR_VALUES), F.struct("fetched_at", "fetch_id", "element_index"))
+    return received.groupBy("symbol", "open_time").agg(last.alias("bar")).select("symbol", "open_time", "bar.*")
+
+
+def rebuild_history(spark: SparkSession, responses: DataFrame, workspace: str) -> DataFrame:
+    """Build the whole history anew from all landed responses, and put it in place of the one before.
+
+    Every minute counts once, in its last version, and features run over each symbol's
+    whole series, so labels are real prices; rows whose label is not known yet are left
+    out and nothing is filled.  The new table is written beside the old one, which readers see until
+    the new one is complete.  Rejected payloads are listed beside it.  Earlier versions
+    are kept, so the workspace needs a rule for how long.
+    """
+    parsed = parse_bodies(responses).drop("body").persist()
+    run = new_run()
+    try:
+        write_part(rejected_payloads(parsed), f"{workspace}/quarantine", run)
+        bars = write_part(last_versions(parsed), f"{workspace}/bars", run)
+    finally:
+        parsed.unpersist()
+    rows = silver_features(bars, order=["open_time"]).filter(F.col("close_t_plus_10").isNotNull())
+    write_part(rows.select(*schemas.SILVER_COLUMNS), f"{workspace}/history", run)
+    commit_run(spark, f"{workspace}/versions", run)
+    return rebuilt_history(spark, workspace)
+
+
+def rebuilt_history(spark: SparkSession, workspace: str) -> DataFrame:
+    """The latest complete rebuild of the history; without one, no rows."""
+    run, schema = latest_run(spark, f"{workspace}/versions"), schemas.SILVER
+    return spark.read.schema(schema).parquet(f"{workspace}/history/run={run}") if run else spark.createDataFrame([], schema)
 
 
 def _with_appended(history: DataFrame, append_path: str) -> DataFrame:
@@ -232,6 +266,8 @@ def jdbc_roundtrip(
 __all__ = [
     "ingest_bronze",
     "scheduled_etl",
+    "rebuild_history",
+    "rebuilt_history",
     "append_history",
     "append_history_idempotent",
     "bronze_partitioned_write",

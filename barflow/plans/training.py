@@ -375,6 +375,57 @@ def retrain_on_history(history: DataFrame, cutoffs: DataFrame | None = None, mod
     return audit.join(metrics.drop("rows"), "cutoff", "left").select("cutoff", *PER_KEY_COLUMNS)
 
 
+def walk_forward_backtest(history: DataFrame, out_dir: str) -> DataFrame:
+    """Errors per calendar month of the model that was live then, beside those of a no-change forecast.
+
+    The model is refitted at the start of every month, as in :func:`retrain_on_history`; a refit
+    that fails its audit never goes live, and the one before stays.  So no row is
+    scored by a model that has seen it or any later row.  Every row's prediction is written to
+    ``<out_dir>/predictions`` with its label and the cutoff of its model.
+    """
+    spark = history.sparkSession
+    retrain_on_history(history, model_path=f"{out_dir}/models")
+    models = spark.read.parquet(f"{out_dir}/models/by_cutoff")
+    instants = sorted(row[0] for row in models.select("cutoff").collect())
+    live = F.array_max(F.filter(_instants(instants), lambda t: t <= F.col("open_time")))
+    rows = usable_rows(history, MODEL_FEATURES).withColumn("cutoff", live).select("id", "open_time", "close", "features", "label", "cutoff")
+    predicted = grouped_predictions(rows, models, ["cutoff"]).drop("features", "features_scaled")
+    predicted.withColumnRenamed("cutoff", "model_cutoff").write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    scored = spark.read.parquet(f"{out_dir}/predictions").withColumn("month", _month_start(F.col("open_time")))
+    keys = ["month", "model_cutoff"]
+    unchanged = regression_metrics(scored, keys, p="close").select(*keys, F.col("rmse").alias("naive_rmse"))
+    return regression_metrics(scored, keys).join(unchanged, keys).select(*keys, "rows", "rmse", "mae", "r2", "naive_rmse")
+
+
+def feature_drift(history: DataFrame, served: DataFrame) -> DataFrame:
+    """Per model feature, how far the values that callers send lie from those of the training rows.
+
+    ``shift`` is the distance of the means in training deviations; ``outside_rows`` counts served
+    values beyond the range of the training values, NaN included.  Both tables are read once,
+    and only the bounds of the training values pass between them.
+    """
+    train = split_by_time(usable_rows(history, MODEL_FEATURES), fail_on_empty=False).frame.filter(F.col("split") == "train")
+    value = lambda i: F.col("features")[i]
+    learned = train.agg(*[
+        F.struct(F.avg(value(i)).alias("mean"), F.stddev_samp(value(i)).alias("sd"), F.min(value(i)).alias("low"), F.max(value(i)).alias("high"))
+        for i in range(len(MODEL_FEATURES))
+    ]).first()
+    sent = [F.col("return_val" if c == "return" else c) for c in MODEL_FEATURES]
+    sums = [F.count(F.lit(1)).alias("n")]
+    for i, (c, known) in enumerate(zip(sent, learned, strict=True)):
+        outside = (c < F.lit(known["low"])) | (c > F.lit(known["high"]))
+        sums += [F.avg(c).alias(f"mean_{i}"), F.count_if(outside).alias(f"outside_{i}")]
+    rows = []
+    for i, (name, known) in enumerate(zip(MODEL_FEATURES, learned, strict=True)):
+        mean, sd = (F.lit(known[k]).cast("double") for k in ("mean", "sd"))
+        rows.append(F.struct(
+            F.lit(name).alias("feature"), mean.alias("train_mean"), sd.alias("train_stddev"), F.col(f"mean_{i}").alias("served_mean"),
+            F.try_divide(F.col(f"mean_{i}") - mean, sd).alias("shift"), F.col(f"outside_{i}").alias("outside_rows"),
+            F.try_divide(F.col(f"outside_{i}"), F.col("n")).alias("outside_share"),
+        ))
+    return served.agg(*sums).select(F.inline(F.array(*rows)))
+
+
 __all__ = [
     "PreparedSets",
     "SplitError",
@@ -390,4 +441,6 @@ __all__ = [
     "per_key_linear_models",
     "retrain_on_history",
     "monthly_cutoffs",
+    "walk_forward_backtest",
+    "feature_drift",
 ]

@@ -15,6 +15,8 @@ and replaces them whole, so replaying it after a failure changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,6 +83,20 @@ def start_stream_features(
     return writer.start()
 
 
+def _feature_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "symbol",
+        "open_time",
+        "close",
+        "close_t_plus_10",
+        "prev_close",
+        simple_return("close", "prev_close").alias("return"),
+        "MA_5",
+        "MA_10",
+        ratio("taker_buy_base_volume", "volume").alias("taker_ratio"),
+    )
+
+
 def counted_features(spark: SparkSession, paths: StreamPaths, allowed_lateness_minutes: int = 60) -> DataFrame:
     """Features of the counted bars (one per minute per symbol), rows with a known label."""
     received = spark.read.parquet(paths.table("received")).drop(BATCH)
@@ -93,14 +109,106 @@ def counted_features(spark: SparkSession, paths: StreamPaths, allowed_lateness_m
         feat.moving_average_feature(feat.LONG_MA, "MA_10"),
     ]
     out = feat.with_sequence(counted, feats, order=["open_time"])
-    return out.filter(F.col("close_t_plus_10").isNotNull()).select(
-        "symbol",
-        "open_time",
-        "close",
-        "close_t_plus_10",
-        "prev_close",
-        simple_return("close", "prev_close").alias("return"),
-        "MA_5",
-        "MA_10",
-        ratio("taker_buy_base_volume", "volume").alias("taker_ratio"),
-    )
+    return _feature_columns(out.filter(F.col("close_t_plus_10").isNotNull()))
+
+
+# ---------------------------------------------------------------- rows given out once
+
+#: What is kept of a bar until it has its row and no later row looks back to it.
+_OPEN_BARS = "symbol string, open_time timestamp_ntz, close double, volume double, taker_buy_base_volume double, ingested_at timestamp, fetch_id bigint, given boolean"
+_LANDINGS = "symbol string, ingested_at timestamp, max_open_time timestamp_ntz"
+
+
+def _last_landings(landings: DataFrame) -> DataFrame:
+    """Two rows per symbol say all that later bars are judged by: its last landing, and what came before it."""
+    last = landings.groupBy("symbol").agg(F.max("ingested_at").alias("__last"))
+    marked = landings.join(last, "symbol").withColumn("__is_last", F.col("ingested_at") == F.col("__last"))
+    return marked.groupBy("symbol", "__is_last").agg(
+        F.max("ingested_at").alias("ingested_at"), F.max("max_open_time").alias("max_open_time")
+    ).drop("__is_last")
+
+
+def settle_rows(
+    batch: DataFrame, open_bars: DataFrame, landings: DataFrame, allowed_lateness_minutes: int = 60
+) -> tuple[DataFrame, DataFrame]:
+    """The bars that are open after ``batch``, with their features, and the last landings of every symbol.
+
+    A bar ``settles`` when the tenth bar after it is too old for any row that may still land
+    to count.  Bars that settle in this batch have ``given`` false.  The bars to keep for the
+    next batch have ``needed`` true.
+    """
+    landed = batch.groupBy("symbol", "ingested_at").agg(F.max("open_time").alias("max_open_time"))
+    landings = landings.unionByName(landed)
+    timely = mark_late(batch.select(*COUNTED_COLUMNS), landings, allowed_lateness_minutes).filter(~F.col("late")).drop("late")
+    bars = open_bars.unionByName(timely.withColumn("given", F.lit(False)))
+    values = [c for c in bars.columns if c not in ("symbol", "open_time")]
+    last = F.max_by(F.struct(*values), F.struct("ingested_at", "fetch_id")).alias("__bar")
+    counted = bars.groupBy("symbol", "open_time").agg(last).select("symbol", "open_time", "__bar.*")
+
+    after = lambda rows, name: feat.Feature(name, "ahead", feat.lead_of("open_time", rows))
+    features = [
+        feat.label_feature(), feat.prev_close_feature(), feat.moving_average_feature(feat.SHORT_MA, "MA_5"),
+        feat.moving_average_feature(feat.LONG_MA, "MA_10"), after(feat.HORIZON, "__tenth"), after(feat.HORIZON + feat.LONG_MA, "__later"),
+    ]
+    rows = feat.with_sequence(counted, features, order=["open_time"], reach=feat.HORIZON + feat.LONG_MA)
+    landings = _last_landings(landings)
+    before = F.when(F.count("*") > 1, F.min_by("max_open_time", "ingested_at"))
+    final = landings.groupBy("symbol").agg((before - F.expr(f"INTERVAL {int(allowed_lateness_minutes)} MINUTES")).alias("__final"))
+    is_final = lambda time: F.coalesce(F.col(time) < F.col("__final"), F.lit(False))
+    rows = rows.join(final, "symbol").withColumns({"settles": is_final("__tenth"), "needed": ~is_final("__later")})
+    return rows.drop("__tenth", "__later", "__final"), landings
+
+
+def start_feature_rows(
+    spark: SparkSession, bars: DataFrame, paths: StreamPaths, allowed_lateness_minutes: int = 60, available_now: bool = True
+) -> StreamingQuery:
+    """Append each bar's features to a table once, as soon as no later bar can change them.
+
+    Between batches the stream keeps, per symbol, the bars of about the last hour and the
+    twenty before them, however long the series is.  Two copies of that state take turns: a batch
+    reads the one that the batch before it wrote and replaces the other, so a batch
+    that is run again starts from the same state and writes the same rows.  Bars must arrive in order of
+    landing from batch to batch; within a batch any order will do.
+    """
+
+    def state(batch_id: int, name: str) -> str:
+        return paths.table(f"{name}_{batch_id % 2}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = lambda name, schema: (
+            spark.read.schema(schema).parquet(state(batch_id - 1, name)) if batch_id else spark.createDataFrame([], schema)
+        )
+        rows, landings = settle_rows(
+            batch, stored("open_bars", _OPEN_BARS), stored("last_landings", _LANDINGS), allowed_lateness_minutes
+        )
+        rows = rows.persist()
+        try:
+            settled = rows.filter("settles and not given and close_t_plus_10 is not null")
+            write_batch(_feature_columns(settled), batch_id, paths.table("feature_rows"))
+            kept = rows.filter("needed").withColumn("given", F.col("given") | F.col("settles"))
+            columns = [*COUNTED_COLUMNS, "given"]
+            kept.select(*columns).write.mode("overwrite").parquet(state(batch_id, "open_bars"))
+            landings.write.mode("overwrite").parquet(state(batch_id, "last_landings"))
+        finally:
+            rows.unpersist()
+
+    writer = bars.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("feature_rows"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def feature_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All rows that :func:`start_feature_rows` has given out."""
+    return spark.read.parquet(paths.table("feature_rows")).drop(BATCH)
+
+
+def land_in_order(bars: DataFrame, folder: str, parts: int) -> Iterator[None]:
+    """Add the rows of a table to ``folder`` in order of landing, one part at each step of the iteration."""
+    cuts = bars.agg(F.percentile_approx("ingested_at", [i / parts for i in range(1, parts)], 1000)).first()[0] or []
+    edges = [None, *sorted(set(cuts)), None]
+    for after, until in zip(edges, edges[1:], strict=False):
+        part = bars if after is None else bars.filter(F.col("ingested_at") > F.lit(after))
+        part = part if until is None else part.filter(F.col("ingested_at") <= F.lit(until))
+        part.write.mode("append").parquet(folder)
+        yield

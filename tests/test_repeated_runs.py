@@ -39,6 +39,62 @@ def test_first_run_with_only_rejects_gives_no_rows(spark):
     assert etl.ingest_bronze(spark, responses, tempfile.mkdtemp(prefix="barflow-bronze-")).count() == 0
 
 
+class _Stopped(Exception):
+    pass
+
+
+def _stop_at(monkeypatch, step, half_written):
+    """Let the run stop at its n-th write, which leaves nothing, or part of its files, behind."""
+    writes, done = (etl.write_part, etl.commit_run), []
+
+    def stopping(write):
+        def run(*args):
+            done.append(write)
+            if len(done) == step:
+                if half_written and write is etl_write:
+                    df, table, part = args
+                    df.limit(1).write.parquet(f"{table}/run={part}")
+                elif half_written:
+                    args[0].range(0).selectExpr("id AS number", "'' AS run").limit(0).write.mode("append").parquet(args[1])
+                raise _Stopped
+            return write(*args)
+
+        return run
+
+    etl_write = writes[0]
+    monkeypatch.setattr(etl, "write_part", stopping(writes[0]))
+    monkeypatch.setattr(etl, "commit_run", stopping(writes[1]))
+
+
+@pytest.mark.parametrize("half_written", [False, True])
+def test_scheduled_run_stopped_at_any_write_loses_and_repeats_nothing(spark, monkeypatch, half_written):
+    landed = [(1, 500, "down"), (2, 200, _body(100)), (3, 200, _body(200))]
+    workspace = tempfile.mkdtemp(prefix="barflow-etl-")
+    for step in range(1, 7):
+        with monkeypatch.context() as patch:
+            _stop_at(patch, step, half_written)
+            with pytest.raises(_Stopped):
+                etl.scheduled_etl(spark, _responses(spark, landed), workspace)
+    for _ in range(2):
+        history = etl.scheduled_etl(spark, _responses(spark, landed), workspace)
+        assert {r[0]: r[1] for r in history.groupBy("fetch_id").count().collect()} == {2: 3, 3: 3}
+
+
+def test_stopped_rebuild_leaves_the_history_before_it(spark, monkeypatch):
+    workspace = tempfile.mkdtemp(prefix="barflow-rebuild-")
+    landed = _responses(spark, [(1, 200, _body(100, 13))])
+    assert etl.rebuilt_history(spark, workspace).count() == 0
+    assert etl.rebuild_history(spark, landed, workspace).count() == 3
+    more = _responses(spark, [(1, 200, _body(100, 13)), (2, 200, _body(110, 5))])
+    for step in range(1, 5):
+        with monkeypatch.context() as patch:
+            _stop_at(patch, step, half_written=True)
+            with pytest.raises(_Stopped):
+                etl.rebuild_history(spark, more, workspace)
+        assert etl.rebuilt_history(spark, workspace).count() == 3
+    assert etl.rebuild_history(spark, more, workspace).count() == etl.rebuilt_history(spark, workspace).count() == 5
+
+
 def _silver(spark, minutes):
     rows = [(None, "ABCDUSD", m) for m in minutes]
     frame = spark.createDataFrame(rows, "id bigint, symbol string, minute int")
@@ -73,6 +129,7 @@ def test_prediction_ids_are_unique_without_a_window(spark):
         (_body(1, 1) + " x", ["malformed"]),
         (_body(1, 1) + "}", ["malformed"]),
         (_body(1, 1) + "]", ["malformed"]),
+        *[(_body(1, 1) + end, ["malformed"]) for end in ("]} x", "}] x", ']],"whole":1} x', ',"whole":1} x', ",1", "]}]}")],
         ("[" + BAR.format(t=1_600_000_000_000_000_000, c=1) + "]", ["bad_field"]),
         ("[" + BAR.format(t=60_000, c=119_999).replace('"1.5"', '"1d"') + "]", ["bad_field"]),
     ],
@@ -84,7 +141,7 @@ def test_odd_bodies_are_rejected_and_never_fail(spark, body, reasons):
         assert bar.close in (1.5, None) and (bar.open_time is None or bar.open_time.year == 1970)
 
 
-@pytest.mark.parametrize(("tail", "value", "reason"), [("", "1", None), (" x", "1", "malformed_body"), ("}", "1", "malformed_body"), ("", "1e999", "not_finite")])
+@pytest.mark.parametrize(("tail", "value", "reason"), [("", "1", None), (" x", "1", "malformed_body"), ("}", "1", "malformed_body"), ("]} x", "1", "malformed_body"), (',"whole":1}', "1", "malformed_body"), ("", "1e999", "not_finite")])
 def test_request_bodies(spark, tail, value, reason):
     body = '{"MA_5":%s,"high":1,"low":1,"open":1,"close":1,"MA_10":1,"prev_close":1,"return":1}%s' % (value, tail)
     rows = spark.createDataFrame([(1, 1, None, body)], "request_id bigint, user_id bigint, received_at timestamp, body string")
