@@ -15,8 +15,8 @@ Runs are judged as a whole where that is possible, and cut finer where it is not
   first copies are cut into pieces of eight windows and judged again by the bytes
   that those windows share; what is still mixed is cut into single windows.
 
-Every step groups by a hash with partial aggregation, so a string that a third of
-all documents share costs no more than its rows.
+Every step groups by a hash with partial aggregation, and joins deal the rows of common
+hashes over several tasks, so a string that a third of all documents share costs no more than its rows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.skew import spread_join
 from barflow.llm.staging import staged, staged_for_now
 
 _BLOCK = 1 << 19
@@ -156,16 +157,19 @@ def _pieces(data: np.ndarray, length: int, runs: pa.StructArray, width: int) ->
 def _judged(pieces: DataFrame, name: str) -> DataFrame:
     """Pieces that repeat as a whole (``gone``), and first copies that may hold single windows that do."""
     rows, remove_rows = staged_for_now(pieces, name)
-    repeated = rows.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1").select("key")
-    live, remove_live = staged_for_now(rows.join(repeated.hint("merge"), "key"), f"{name}-repeated")
+    total = rows.count()
+    repeated, remove_repeated = staged_for_now(rows.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), f"{name}-keys")
+    live = spread_join(rows, repeated, ["key"], "size", total, ["id", "start"]).drop("size")
+    live, remove_live = staged_for_now(live, f"{name}-repeated")
     remove_rows()
+    remove_repeated()
     firsts, remove_firsts = staged_for_now(
-        live.filter("not again").groupBy("key", "hash").agg(F.min("id").alias("first")), f"{name}-distinct"
+        live.groupBy("key", "hash").agg(F.min("id").alias("first"), F.count("*").alias("size")), f"{name}-distinct"
     )
     several = firsts.groupBy("key").agg((F.min("hash") < F.max("hash")).alias("several"))
     later = F.col("again") | (F.col("id") > F.col("first"))
     judged = staged(
-        live.join(firsts, ["key", "hash"]).join(several, "key")
+        spread_join(live, firsts.join(several, "key"), ["key", "hash"], "size", total, ["id", "start"])
         .select("id", "start", "n", "at", later.alias("gone"), "several").filter("gone or several"),
         f"{name}-judged",
     )
