@@ -3,8 +3,9 @@
 A copy of a test item that was edited or paraphrased still shares some runs of
 words with it.  Those runs are the seeds: a filter of fixed size finds them in the
 documents, and only the passages around them leave the scan.  Every passage that
-shares a seed with an item is aligned with it word by word, however common the seed:
-one that many documents hold may be a phrase of the language or an often copied item.
+shares a seed with an item is aligned with it word by word.  Seeds are rare among the
+items, so no phrase pairs every passage with every item; among documents they may be
+common, for an often copied item makes them so.
 """
 
 from __future__ import annotations
@@ -63,11 +64,99 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
+def _reach(n_words: int) -> int:
+    """How far from a seed the rest of an item of that length may lie; few different values, so items share a scan."""
+    reach = 64
+    while reach < n_words:
+        reach *= 8
+    return reach
+
+
+def _rare_seeds(tests: DataFrame, seed_words: int, max_items: int) -> DataFrame:
+    """Seeds of every item (``item``, ``seed``, its number of words ``n``, and the item's ``reach``).
+
+    A run of ``seed_words`` words is a seed unless more than ``max_items`` items hold it, as they do a
+    common phrase.  Then it is doubled in length until it is rare enough or the item ends.
+    What counts is in how many items a seed stands, not in how many documents: copies of an
+    item make its seeds common there.  An item shorter than a seed is its own.
+    """
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items, at, sizes, seeds, reach = [], [], [], [], []
+            for item, text in zip(batch.column("item"), batch.column("item_text"), strict=True):
+                codes = word_codes(text.as_py())
+                n = min(seed_words, len(codes))
+                while 0 < n <= len(codes):
+                    found = seed_hashes(codes, n)
+                    items += [item.as_py()] * len(found)
+                    at.append(np.arange(len(found), dtype=np.int32))
+                    sizes.append(np.full(len(found), n, np.int32))
+                    seeds.append(found.view(np.int64))
+                    reach.append(np.full(len(found), _reach(len(codes)), np.int32))
+                    n *= 2
+            columns = [np.concatenate(c) if c else np.zeros(0, kind) for c, kind in ((at, np.int32), (sizes, np.int32), (seeds, np.int64), (reach, np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(items, batch.column("item").type), *map(pa.array, columns)], ["item", "at", "n", "seed", "reach"])
+
+    item_type = tests.schema["item"].dataType.simpleString()
+    runs = staged(tests.mapInArrow(grams, f"item {item_type}, at int, n int, seed bigint, reach int"), "benchmark-runs")
+    shared = runs.groupBy("n", "seed").agg(F.count("*").alias("places")).filter(F.col("places") > max_items)
+    one = F.struct("n", "seed")
+    chosen = F.coalesce(F.min(F.when(F.col("places").isNull(), one)), F.max(one))
+    seeds = runs.join(shared, ["n", "seed"], "left").groupBy("item", "at", "reach").agg(chosen.alias("seed"))
+    return staged(seeds.select("item", "reach", "seed.n", "seed.seed").distinct(), "benchmark-seeds")
+
+
+def _filters(seeds: DataFrame) -> dict[int, tuple[list[int], np.ndarray]]:
+    """Per reach the seeds' lengths, and a filter of fixed size that tells which hashes may be seeds."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled: dict[int, np.ndarray] = {}
+        for batch in batches:
+            reaches, hashes = batch.column("reach").to_numpy(), batch.column("seed").to_numpy().view(np.uint64)
+            for reach in np.unique(reaches):
+                bits = filled.setdefault(int(reach), np.zeros(_FILTER_BITS, bool))
+                for at in _filter_bits(hashes[reaches == reach]):
+                    bits[at] = True
+        for reach, bits in filled.items():
+            words = np.packbits(bits).view(np.int64)
+            used = np.flatnonzero(words)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), reach, np.int32)), pa.array(used), pa.array(words[used])], ["reach", "at", "word"])
+
+    merged = seeds.select("reach", "seed").mapInArrow(fill, "reach int, at long, word long").groupBy("reach", "at").agg(F.bit_or("word").alias("word"))
+    filled = {}
+    for reach, rows in merged.toPandas().groupby("reach"):
+        words = np.zeros(_FILTER_BITS // 64, np.int64)
+        words[rows["at"].to_numpy(np.int64)] = rows["word"].to_numpy(np.int64)
+        filled[int(reach)] = words
+    sizes = dict(seeds.groupBy("reach").agg(F.sort_array(F.collect_set("n"))).collect())
+    return {reach: (sizes[reach], words) for reach, words in filled.items()}
+
+
+def _passages(codes: np.ndarray, reach: int, sizes: list[int], listed: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Parts of a text around hits of the filter: first word, words, and the hashes that hit."""
+    at, found, ends = [], [], []
+    for n in sizes:
+        hashes = seed_hashes(codes, n)
+        first, second = _filter_bits(hashes)
+        hits = np.flatnonzero((listed[first >> 3] << (first & 7)) & (listed[second >> 3] << (second & 7)) & 128)
+        at.append(hits)
+        found.append(hashes[hits])
+        ends.append(hits + n)
+    order = np.argsort(np.concatenate(at), kind="stable")
+    at, found, ends = (np.concatenate(column)[order] for column in (at, found, ends))
+    if len(at):
+        for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > reach) + 1):
+            low, high = max(0, at[group[0]] - reach), ends[group].max() + reach
+            yield int(low), codes[low:high].astype(np.int64), np.unique(found[group]).view(np.int64)
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     min_score: float = 0.5,
     seed_words: int = 4,
+    max_items: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -75,64 +164,37 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and test item that it holds: both ids and the alignment ``score`` (0 to 1).
 
-    An item counts as held from a score of ``min_score``.  Items shorter than
-    ``seed_words`` words, and null texts, match nothing.  Repeated rows give one
-    result per pair of ids.
+    An item counts as held from a score of ``min_score``.  Runs of ``seed_words`` words that an item
+    shares with a document find it there; those that stand in more than ``max_items`` items are
+    lengthened first.  An item of fewer words is found where all of them stand together.  Null texts, and
+    texts without a word, match nothing.  Repeated rows give one result per pair of ids.
     """
     tests = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")).dropna().distinct()
-
-    def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = [word_codes(x.as_py()) for x in batch.column("item_text")]
-            seeds = [np.unique(seed_hashes(x, seed_words)).view(np.int64) for x in codes]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("item"), pa.array(seeds, pa.list_(pa.int64())), pa.array(list(map(len, codes)), pa.int32())],
-                ["item", "seeds", "n_words"],
-            )
-
     item_type = tests.schema["item"].dataType.simpleString()
-    seeded = staged(tests.mapInArrow(item_seeds, f"item {item_type}, seeds array<bigint>, n_words int"), "benchmark-seeds")
-    seeds = seeded.select("item", F.explode("seeds").alias("seed"))
-    reach = seeded.agg(F.max("n_words")).first()[0] or 0
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(_FILTER_BITS, bool)
-        for batch in batches:
-            for at in _filter_bits(batch.column("seed").to_numpy().view(np.uint64)):
-                bits[at] = True
-        words = np.packbits(bits).view(np.int64)
-        used = np.flatnonzero(words)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(words[used])], ["at", "word"])
-
-    filled = seeds.select("seed").mapInArrow(fill, "at long, word long").groupBy("at").agg(F.bit_or("word").alias("word")).toPandas()
-    words = np.zeros(_FILTER_BITS // 64, np.int64)
-    words[filled["at"].to_numpy(np.int64)] = filled["word"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    seeds = _rare_seeds(tests, seed_words, max_items)
+    shared = docs.sparkSession.sparkContext.broadcast(_filters(seeds))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = shared.value.view(np.uint8)
         for batch in batches:
             out: list[tuple] = []
             for doc, text in zip(batch.column("id"), batch.column("text"), strict=True):
                 codes = word_codes(text.as_py())
-                hashes = seed_hashes(codes, seed_words)
-                first, second = _filter_bits(hashes)
-                hits = np.flatnonzero((listed[first >> 3] << (first & 7)) & (listed[second >> 3] << (second & 7)) & 128)
-                for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1) if len(hits) else []:
-                    low, high = max(0, group[0] - reach), group[-1] + seed_words + reach
-                    out.append((doc.as_py(), int(low), codes[low:high].astype(np.int64), np.unique(hashes[group]).view(np.int64)))
-            ids, starts, near, found = zip(*out, strict=True) if out else ((), (), (), ())
+                for reach, (sizes, listed) in shared.value.items():
+                    out += [(doc.as_py(), reach, *found) for found in _passages(codes, reach, sizes, listed.view(np.uint8))]
+            ids, reaches, starts, near, found = zip(*out, strict=True) if out else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, batch.column("id").type), pa.array(starts, pa.int32()), pa.array(near, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
-                ["id", "start", "codes", "seeds"],
+                [pa.array(ids, batch.column("id").type), pa.array(reaches, pa.int32()), pa.array(starts, pa.int32()),
+                 pa.array(near, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
+                ["id", "reach", "start", "codes", "seeds"],
             )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null and id is not null")
     id_type = rows.schema["id"].dataType.simpleString()
-    near = staged(rows.mapInArrow(passages, f"id {id_type}, start int, codes array<bigint>, seeds array<bigint>"), "passages")
+    near = staged(rows.mapInArrow(passages, f"id {id_type}, reach int, start int, codes array<bigint>, seeds array<bigint>"), "passages")
 
-    hits = near.select("id", "start", F.explode("seeds").alias("seed"))
-    pairs = staged(hits.join(seeds, "seed").select("id", "start", "item").distinct(), "passage-items")
+    place = ["id", "reach", "start"]
+    hits = near.select(*place, F.explode("seeds").alias("seed"))
+    pairs = staged(hits.join(seeds.drop("n"), ["reach", "seed"]).select(*place, "item").distinct(), "passage-items")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +208,7 @@ def find_leaks(
                 [batch.column("id"), batch.column("item"), pa.array(scores, pa.float64())], ["id", "item", "score"]
             )
 
-    compared = pairs.join(near.select("id", "start", "codes"), ["id", "start"]).join(tests, "item")
+    compared = pairs.join(near.select(*place, "codes"), place).join(tests, "item")
     scored = compared.select("id", "item", "item_text", "codes").mapInArrow(align, f"id {id_type}, item {item_type}, score double")
     return (
         scored.filter(F.col("score") >= min_score).groupBy("id", "item").agg(F.max("score").alias("score"))
