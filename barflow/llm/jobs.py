@@ -44,11 +44,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every page with each payload stored once, and list the records as read back."""
+    """Archive every page with each payload stored once, and describe the records rebuilt from it."""
     path = new_run_dir(spark, "web-archive")
     warc.write_archive(table(spark, tables_dir, "pages"), path)
-    records = warc.read_records(spark, path)
-    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
+    size = F.octet_length("payload").cast("long")
+    return warc.rebuild_records(spark, path).select(
+        F.col("page_id").cast("long").alias("page_id"), "url", size.alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"),
+    )
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

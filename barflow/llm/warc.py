@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.skew import spread_join
 from barflow.llm.staging import _CLEANUP
 
 #: Payloads below this size are stored with every record; a reference would save nothing.
@@ -61,14 +62,15 @@ def write_archive(
     try:
         (
             rows.groupBy("sha256")
-            .agg(F.max("id").alias("newest_id"), F.max("payload").alias("payload"), same.alias("same"))
+            .agg(F.max("id").alias("newest_id"), F.max("payload").alias("payload"), same.alias("same"), F.count("*").alias("n_records"))
             .withColumn("payload", F.when(F.col("same"), F.col("payload")).otherwise(
                 F.raise_error(F.lit("two payloads share a SHA-256 digest"))))
-            .select("sha256", "newest_id", "payload", F.sha1("payload").alias("sha1"),
+            .select("sha256", "newest_id", "n_records", "payload", F.sha1("payload").alias("sha1"),
                     F.octet_length("payload").cast("long").alias("n_bytes"))
             .write.parquet(f"{path}/payloads")
         )
-        stored = spark.read.parquet(f"{path}/payloads").select("sha256", "newest_id", "sha1", "n_bytes")
+        stored = spark.read.parquet(f"{path}/payloads").select("sha256", "newest_id", "n_records", "sha1", "n_bytes")
+        total = stored.agg(F.sum("n_records")).first()[0] or 0
         revisit = (F.col("n_bytes") >= MIN_REVISIT_BYTES) & (F.col("id") < F.col("newest_id"))
         urn = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
         uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -82,7 +84,7 @@ def write_archive(
             ("Content-Length", F.col("n_bytes")),
         ]))
         (
-            rows.select("id", "url", "sha256").join(stored, "sha256")
+            spread_join(rows.select("id", "url", "sha256"), stored, ["sha256"], "n_records", total, ["id", "url"])
             .select(headers.alias("header"), "sha256").write.parquet(f"{path}/records")
         )
     finally:
@@ -93,33 +95,29 @@ def _field(name: str) -> Column:
     return F.nullif(F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)", 1), F.lit(""))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record's header fields beside the size and SHA-1 of its stored payload, checked against its digest."""
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        "sha256",
-        F.when(F.sha2("payload", 256) == F.col("sha256"), F.sha1("payload"))
-        .otherwise(F.raise_error(F.lit("a stored payload does not match its digest"))).alias("payload_digest"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-    )
-    number = lambda name: F.regexp_extract(_field(name), "^<urn:page:(.*)>$", 1)
-    return spark.read.parquet(f"{path}/records").join(payloads, "sha256").select(
-        F.nullif(number("WARC-Record-ID"), F.lit("")).alias("page_id"),
-        _field("WARC-Target-URI").alias("url"),
-        "payload_bytes",
-        "payload_digest",
-        _field("WARC-Type").alias("record_type"),
-        number("WARC-Refers-To").alias("refers_to"),
-    )
-
-
 def rebuild_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every record as a ``.warc`` file holds it, with the full payload that it stands for.
+    """Every record as it was written, with the full payload that it stands for.
 
-    ``record`` is header, block and closing blank lines; ``payload`` is the page's
-    body, which a revisit's record does not repeat.
+    ``record`` is the text that a ``.warc`` file holds: header, block and closing blank
+    lines.  ``payload`` is the page's body, which a revisit's record does not repeat; its bytes are
+    checked against their digest.  The header's fields stand beside them: ``page_id``, ``url``,
+    ``record_type`` and ``refers_to``.
     """
-    payloads = spark.read.parquet(f"{path}/payloads").select("sha256", "payload")
+    stored = spark.read.parquet(f"{path}/payloads").select(
+        "sha256", "n_records",
+        F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("payload"))
+        .otherwise(F.raise_error(F.lit("a stored payload does not match its digest"))).alias("payload"),
+    )
+    total = stored.agg(F.sum("n_records")).first()[0] or 0
+    records = spread_join(spark.read.parquet(f"{path}/records"), stored, ["sha256"], "n_records", total, ["header"])
     block = F.when(_field("WARC-Type") == "response", F.col("payload")).otherwise("")
-    return spark.read.parquet(f"{path}/records").join(payloads, "sha256").select(
-        "header", "payload", F.concat("header", block, F.lit("\r\n\r\n")).alias("record")
+    page = lambda name: F.nullif(F.regexp_extract(_field(name), "^<urn:page:(.*)>$", 1), F.lit(""))
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"),
+        _field("WARC-Target-URI").alias("url"),
+        _field("WARC-Type").alias("record_type"),
+        page("WARC-Refers-To").alias("refers_to"),
+        "header",
+        "payload",
+        F.concat("header", block, F.lit("\r\n\r\n")).alias("record"),
     )
