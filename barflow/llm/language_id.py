@@ -76,14 +76,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int) -> DataFrame:
-    """About ``per_language`` texts of each language, chosen by a hash, as counted subword buckets.
+    """About ``per_language`` different texts of each language, chosen by a hash, as counted subword buckets.
 
-    Each sampled text also gives one of its lines as an example of its own, for short texts are harder.
+    The languages' sizes are few enough to stand in the filter itself, so texts are shuffled only
+    once they are chosen, and copies of a chosen text count once.  Each sampled text also gives one of its lines as an example of its own, for short texts are harder.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    shares = [F.lit(x) for lang, n in labelled.groupBy("lang").count().collect() for x in (lang, per_language / n)]
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.join(sizes, "lang").filter(pick < per_language / F.col("n"))
+    share = F.create_map(*shares)[F.col("lang")] if shares else F.lit(0.0)
+    chosen = labelled.filter(pick < share).distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
