@@ -61,22 +61,23 @@ class TokenCounter:
         return starts, len(encoding)
 
     def _count_long(self, text: str) -> int:
-        begin, end = 0, self.chunk
+        begin, end, chunk = 0, self.chunk, self.chunk
         left, n_left = self._boundaries(text, begin, end)
         total = 0
         while end < len(text):
-            overlap, new_end = self.overlap, min(len(text), end + self.chunk)
+            overlap, new_end = self.overlap, min(len(text), end + chunk)
             while True:
                 start = max(begin, end - overlap)
                 right, n_right = self._boundaries(text, start, new_end)
                 if start == begin:  # the overlap has grown over all of the left chunk, whose start is certain
-                    splice = begin
+                    # One word may be longer than any chunk; doubling it keeps the work in proportion to the text.
+                    splice, chunk = begin, chunk * 2
                     break
                 common = [p for p in right if start < p <= end - self.margin and p in left]
                 if common:
-                    splice = max(common)
+                    splice, chunk = max(common), self.chunk
                     break
-                overlap *= 2
+                overlap *= 8
             total += left[splice] - left[begin]
             begin, end, left, n_left = splice, new_end, right, n_right
         return total + n_left - left[begin]
