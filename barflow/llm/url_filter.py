@@ -94,7 +94,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     rules = rules.select("rule", "host", "path", "action").filter("host is not null and path is not null")
     urls = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    facts = rules.agg(F.count("*").alias("n"), F.collect_set(F.length("path")).alias("lengths")).first()
+    facts = rules.agg(F.count("*").alias("n"), F.collect_set(F.length("path")).alias("lengths"),
+                      F.collect_set(F.size(F.split("host", r"\."))).alias("labels")).first()
     blocks = min(MAX_BLOCKS, max(1, facts["n"] // 32))
     listed = _bloom_filter(rules.select(F.xxhash64("host", "path").alias("h")), blocks)
     shared = pages.sparkSession.sparkContext.broadcast(listed)
@@ -105,8 +106,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         return pd.Series(((shared.value[at] & masks) == masks).all(axis=1))
 
     labels = F.split("host", r"\.")
+    # Only host suffixes and path prefixes as long as some rule's can be listed.
+    sizes = F.array(*[F.lit(n) for n in sorted(facts["labels"])]).cast("array<int>")
     hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels) - i + 1), ".")
+        F.filter(sizes, lambda n: n <= F.size(labels)), lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), ".")
     )
     lengths = F.array(*[F.lit(n) for n in sorted(facts["lengths"])]).cast("array<int>")
     paths = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), 1, n))
