@@ -153,3 +153,26 @@ def cumulative_counts(df: DataFrame, time_col: str, keys: Sequence[str] = ()) ->
         "rows_at",
         (F.col("__day_offset") + F.coalesce(F.sum("rows_at").over(in_day), F.lit(0))).alias("rows_before"),
     )
+
+
+_TASK, _PLACE = "__task", "__place"
+
+
+def with_task_places(df: DataFrame) -> DataFrame:
+    """Add to each row the task that wrote it and its place there; store the result before numbering it."""
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return df.withColumns({_TASK: F.spark_partition_id(), _PLACE: place})
+
+
+def numbered_by_task(placed: DataFrame, first: int, name: str) -> DataFrame:
+    """Number stored rows of :func:`with_task_places` from ``first`` upward without gaps, in no special order.
+
+    Only one count per task passes through the driver, and stored rows always get the same numbers.
+    """
+    starts, start = [], first
+    for task, rows in sorted(placed.groupBy(_TASK).count().collect()):
+        starts.append((task, start))
+        start += rows
+    starts = F.broadcast(placed.sparkSession.createDataFrame(starts, f"{_TASK} int, __start bigint"))
+    return placed.join(starts, _TASK).withColumn(name, F.col("__start") + F.col(_PLACE)).drop(_TASK, _PLACE, "__start")
+

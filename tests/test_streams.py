@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from barflow import expected, schemas
 from barflow.streaming import features as stream_features
@@ -83,6 +84,28 @@ def test_bar_streams_match_batch(spark, odd):
     assert not compare(stream_features.counted_features(spark, paths), odd, expected.load("stream_features"))
 
 
+def test_daily_volume_is_read_from_one_part_of_the_batches(spark, odd, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCHES_PER_PART", 2)
+    landing = tempfile.mkdtemp(prefix="barflow-landing-")
+    _land(_split_files(odd, "kline_bars", ["ingested_at", "fetch_id"], 7, landing))
+    paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
+    _run(lambda: ingest.start_daily_volume(_stream(spark, landing, "kline_bars"), paths))
+    table = ingest.daily_volume_table(spark, paths)
+    assert not compare(table, odd, expected.load("stream_daily_volume"))
+    assert {path.split("/tables/")[1].split("/")[0] for path in table.inputFiles()} == {"daily_volume_3", "daily_volume_before"}
+
+
+def test_bars_without_a_time_land_once_and_stop_no_stream(spark, odd):
+    bars = spark.read.schema(schemas.KLINE_BARS).parquet(os.path.join(odd, "kline_bars.parquet")).limit(5)
+    landing = tempfile.mkdtemp(prefix="barflow-landing-")
+    paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
+    timeless = bars.limit(1).withColumn("open_time", F.lit(None).cast("timestamp_ntz"))
+    for rows in (timeless, bars.unionByName(timeless), timeless):
+        rows.write.mode("append").parquet(landing)
+        _run(lambda: ingest.start_bar_dedup(spark.readStream.schema(schemas.KLINE_BARS).parquet(landing), paths))
+    assert ingest.deduplicated_bars(spark, paths).filter("open_time is null").count() == 1
+
+
 def test_replayed_feature_batch_changes_nothing(spark, odd):
     paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
     bars = spark.read.schema(schemas.KLINE_BARS).parquet(os.path.join(odd, "kline_bars.parquet"))
@@ -109,8 +132,6 @@ def test_features_do_not_depend_on_file_order(spark, odd):
 
 
 def test_scoring_stream_answers_every_request_once(spark, sf001):
-    from pyspark.sql import functions as F
-
     from barflow.plans import training
     from barflow.sources.tables import read_table
     from barflow.streaming import scoring
