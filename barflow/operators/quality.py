@@ -177,7 +177,8 @@ def null_policy(
 
     Each row's null and NaN cells are packed into bit masks, one for every 31
     columns; the masks are counted once into a small table, from which every
-    sequential decision is taken without scanning the rows again.
+    sequential decision is taken without scanning the rows again.  All values to
+    fill in are gathered per key first and joined to the rows once.
     """
     columns = list(df.columns)
     masks = [f"__mask{i}" for i in range(-(-len(columns) // 31))]
@@ -222,11 +223,18 @@ def null_policy(
         counted.unpersist()
 
     out = marked
-    for c, before in fills:
-        if isinstance(_dtype(df, c), NUMERIC_TYPES):
-            out = impute_mean(out, [c], keys, where=alive(before))
-        else:
-            out = impute_mode(out, c, keys, where=alive(before))
+    if fills:
+        means = [(c, before) for c, before in fills if isinstance(_dtype(df, c), NUMERIC_TYPES)]
+        stats = marked.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("__rows"), *[F.avg(F.when(alive(before), F.col(c))).alias(f"__fill_{c}") for c, before in means]
+        )
+        values = {c: _cast_fill(df, c, F.col(f"`__fill_{c}`")) for c, _ in means}
+        for c, before in fills:
+            if c not in values:
+                modes = mode_values(marked, c, keys, alive(before)).withColumnRenamed("__mode", f"__fill_{c}")
+                stats, values[c] = _join_stats(stats, modes, keys), F.col(f"`__fill_{c}`")
+        filled = [F.coalesce(F.col(c), values[c]).alias(c) if c in values else F.col(c) for c in marked.columns]
+        out = _join_stats(marked, stats, keys).select(*filled)
     return NullPolicyResult(out.filter(alive(dropped)).drop(*masks), actions)
 
 

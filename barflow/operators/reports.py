@@ -6,7 +6,9 @@ map-side, so a hot symbol only adds partial-aggregate rows, never a hot task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,37 +113,40 @@ def late_bar_report(bars: DataFrame, threshold_seconds: float = 3600.0) -> DataF
 def correlation_matrix(history: DataFrame, columns: Sequence[str] = HISTORY_NUMERIC) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` in one aggregation.
 
-    Each pair uses the rows where both values are neither NULL nor NaN.  The
-    co-moments come from Spark's ``regr_*`` aggregates (numerically stable),
-    and a pair is NULL when either column is constant or fewer than 2 rows
-    remain.
+    Each pair uses the rows where both values are neither NULL nor NaN; it is NULL when
+    either column is constant over them or there are fewer than 2.  Rows are grouped by which of their
+    columns hold a value.  Within a group all pairs have the same rows, so it needs one
+    co-moment per pair; those of the groups, few in practice, are merged on the driver.
     """
-    columns = list(columns)
-    clean = history.select(
-        *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)]
-    )
-    aggs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            a, b = F.col(f"c{i}"), F.col(f"c{j}")
-            sxy = F.regr_sxy(b, a)
-            sxx = F.regr_sxx(b, a)
-            syy = F.regr_syy(b, a)
-            n = F.regr_count(b, a)
-            if i == j:
-                value = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
-            else:
-                value = F.when(
-                    (n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy))
-                )
-            aggs.append(value.alias(f"r_{i}_{j}"))
-    row = clean.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            pairs.append(f"'{a}', '{b}', r_{lo}_{hi}")
-    return row.select(F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) as (col_a, col_b, corr)"))
+    columns, width = list(columns), len(columns)
+    value = [F.col(c).cast("double") for c in columns]
+    value = [F.when(~F.isnan(v), v) for v in value]
+    present = reduce(lambda a, b: a.bitwiseOR(b), [F.when(v.isNotNull(), 1 << i).otherwise(0).cast("long") for i, v in enumerate(value)])
+    clean = history.select(present.alias("present"), *[v.alias(f"c{i}") for i, v in enumerate(value)])
+    pairs = [(i, j) for i in range(width) for j in range(i + 1)]
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [f(f"c{i}").alias(f"{name}{i}") for i in range(width) for name, f in (("mean", F.avg), ("low", F.min), ("high", F.max))]
+    sums += [F.covar_pop(f"c{i}", f"c{j}").alias(f"cov{i}_{j}") for i, j in pairs]
+    groups = clean.groupBy("present").agg(*sums).toPandas()
+
+    def correlation(i: int, j: int) -> float | None:
+        both = groups[(groups["present"].to_numpy() >> i & groups["present"].to_numpy() >> j & 1) == 1]
+        n = both["n"].to_numpy(float)
+        constant = any(both[f"low{k}"].min() == both[f"high{k}"].max() for k in (i, j))
+        if n.sum() < 2 or constant:
+            return None
+        if i == j:
+            return 1.0
+
+        def merged(a: int, b: int) -> float:
+            x, y = (both[f"mean{k}"].to_numpy() - n @ both[f"mean{k}"].to_numpy() / n.sum() for k in (a, b))
+            return float(n @ (both[f"cov{max(a, b)}_{min(a, b)}"].to_numpy() + x * y))
+
+        return merged(i, j) / math.sqrt(merged(i, i) * merged(j, j))
+
+    found = {pair: correlation(*pair) for pair in pairs}
+    rows = [(a, b, found[max(i, j), min(i, j)]) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return history.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def user_directory(users: DataFrame) -> DataFrame:
