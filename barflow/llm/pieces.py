@@ -30,9 +30,8 @@ _PARTS = re.compile(f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]+|{SPACE}*[^{SPACE}{_
 class PieceCoder:
     """Encodes texts to piece ids, by merge rank or greatest total score as the vocabulary asks, and decodes them."""
 
-    def __init__(self, model: bytes, cache_size: int = 200_000):
+    def __init__(self, model: bytes, cache_size: int = 100_000):
         from sentencepiece import SentencePieceProcessor
-        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         self.library = SentencePieceProcessor(model_proto=model)
         ids = range(self.library.vocab_size())
@@ -59,17 +58,26 @@ class PieceCoder:
             self.surface[i] = bytes([byte])
         self.surface[self.unknown] = " ⁇ ".encode()
         self.prefix = self.library.normalize("a").startswith(SPACE)
-        self.merger, proto = None, ModelProto.FromString(model)
-        if proto.trainer_spec.model_type == TrainerSpec.BPE:
-            # It gets words that are normalised already, and must leave them as they are.
-            proto.normalizer_spec.Clear()
-            proto.normalizer_spec.name = "identity"
-            for change in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
-                setattr(proto.normalizer_spec, change, False)
-            self.merger = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        self.model = model
         self.known: dict[str, bytes] = {}
         self.cache_size = cache_size
 
+    @cached_property
+    def merger(self):
+        """The library's own merging for BPE vocabularies; only encoding needs this second copy of the vocabulary."""
+        from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+        proto = ModelProto.FromString(self.model)
+        if proto.trainer_spec.model_type != TrainerSpec.BPE:
+            return None
+        # It gets words that are normalised already, and must leave them as they are.
+        proto.normalizer_spec.Clear()
+        proto.normalizer_spec.name = "identity"
+        for change in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
+            setattr(proto.normalizer_spec, change, False)
+        return SentencePieceProcessor(model_proto=proto.SerializeToString())
+
     @cached_property
     def automaton(self):
         import ahocorasick
@@ -154,6 +162,10 @@ class PieceCoder:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+#: Rows converted and handed over at a time.
+_ROWS = 512
+
+
 @lru_cache(maxsize=1)
 def _coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
@@ -166,8 +178,10 @@ def _with_model(rows: DataFrame, model_file: str, name: str, kind: str, convert)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), convert(coder, batch.column(1))], ["id", name])
+        for whole in batches:
+            for start in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(start, _ROWS)
+                yield pa.RecordBatch.from_arrays([batch.column(0), convert(coder, batch.column(1))], ["id", name])
 
     return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, {name} {kind}")
 
