@@ -95,10 +95,8 @@ def encoded_with_round_trip(docs: DataFrame, model_file: str) -> DataFrame:
     """Piece ids of every document, their number, and whether decoding them gives the text back."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     rows = docs.select(F.struct("doc_id", digest.alias("digest")).alias("key"), "text")
-    encoded = pieces.encode(rows, model_file, id_col="key")
-    both = encoded.select(F.struct("key.*", "piece_ids").alias("key"), "piece_ids")
-    return pieces.decode(both, model_file, id_col="key").select(
-        "key.doc_id", "key.piece_ids", F.size("key.piece_ids").alias("n_pieces"),
+    return pieces.encode_and_decode(rows, model_file, id_col="key").select(
+        "key.doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
         (F.sha2("text", 256) == F.col("key.digest")).alias("round_trip"),
     )
 

@@ -171,8 +171,8 @@ def _coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def _with_model(rows: DataFrame, model_file: str, name: str, kind: str, convert) -> DataFrame:
-    """``rows`` (id and a value) with the value replaced by ``convert(coder, value)``, batch by batch."""
+def _with_model(rows: DataFrame, model_file: str, columns: dict[str, str], convert) -> DataFrame:
+    """``rows`` (id and a value) with the value replaced by ``columns`` (name to type), which ``convert(coder, value)`` gives."""
     with open(model_file, "rb") as f:
         shared = rows.sparkSession.sparkContext.broadcast(f.read())
 
@@ -181,35 +181,54 @@ def _with_model(rows: DataFrame, model_file: str, name: str, kind: str, convert)
         for whole in batches:
             for start in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(start, _ROWS)
-                yield pa.RecordBatch.from_arrays([batch.column(0), convert(coder, batch.column(1))], ["id", name])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *convert(coder, batch.column(1))], ["id", *columns])
 
-    return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, {name} {kind}")
+    kinds = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, {kinds}")
 
 
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id and ``piece_ids``. A null or empty text has no pieces."""
+def _encoded(coder: PieceCoder, texts: pa.Array) -> pa.ListArray:
+    ids, part, size = [], [], 0
+    for i, text in enumerate(texts):
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size > 1 << 16 or i == len(texts) - 1:
+            ids += coder.encode(part)
+            part, size = [], 0
+    offsets = np.cumsum([0, *map(len, ids)])
+    flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+
 
-    def convert(coder: PieceCoder, texts: pa.Array) -> pa.Array:
-        ids, part, size = [], [], 0
-        for i, text in enumerate(texts):
-            part.append(text.as_py() or "")
-            size += len(part[-1])
-            if size > 1 << 16 or i == len(texts) - 1:
-                ids += coder.encode(part)
-                part, size = [], 0
-        offsets = np.cumsum([0, *map(len, ids)])
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+def _decoded(coder: PieceCoder, rows: pa.ListArray) -> pa.Array:
+    return pa.array([coder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
+
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id and ``piece_ids``. A null or empty text has no pieces."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _with_model(rows, model_file, "piece_ids", "array<int>", convert).withColumnRenamed("id", id_col)
+    encoded = _with_model(rows, model_file, {"piece_ids": "array<int>"}, lambda coder, texts: [_encoded(coder, texts)])
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "piece_ids") -> DataFrame:
     """One row per encoded document: its id and ``text``. Null ids give an empty text."""
+    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
+    decoded = _with_model(rows, model_file, {"text": "string"}, lambda coder, ids: [_decoded(coder, ids)])
+    return decoded.withColumnRenamed("id", id_col)
 
-    def convert(coder: PieceCoder, rows: pa.Array) -> pa.Array:
-        return pa.array([coder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
-    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    return _with_model(rows, model_file, "text", "string", convert).withColumnRenamed("id", id_col)
+def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``piece_ids``, and the ``text`` that they decode to.
+
+    The same as :func:`decode` after :func:`encode`, in one pass, so that a task needs
+    one Python process instead of two and the ids travel once.
+    """
+
+    def convert(coder: PieceCoder, texts: pa.Array) -> list[pa.Array]:
+        ids = _encoded(coder, texts)
+        return [ids, _decoded(coder, ids)]
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    both = _with_model(rows, model_file, {"piece_ids": "array<int>", "text": "string"}, convert)
+    return both.withColumnRenamed("id", id_col)

@@ -160,6 +160,13 @@ def test_pieces_equal_the_library(spark, texts):
     assert [r.piece_ids for r in sorted(rows)] == [library.encode(t or "") for t in mixed]
 
 
+def test_pieces_decode_alike_in_one_pass_and_in_two(spark, texts):
+    path, docs = jobs.tokenizer_path("piece_bpe_32k.model"), _docs(spark, [*texts, None, "", " two  spaces ", "日本 𓀀"])
+    encoded = pieces.encode(docs, path)
+    two = encoded.join(pieces.decode(encoded, path), "doc_id")
+    assert sorted(pieces.encode_and_decode(docs, path).collect()) == sorted(two.collect())
+
+
 def test_leaks_found_whole_and_edited_and_clean_documents_left(spark):
     rng = random.Random(2)
     item = " ".join(f"w{rng.randint(0, 500)}" for _ in range(30)).split()
