@@ -18,7 +18,7 @@ from barflow.ml.ridge import regression_metrics as grouped_metrics
 from barflow.operators import features as feat
 from barflow.operators import integrity, quality, reports
 from barflow.operators.sequence import row_numbers
-from barflow.plans import etl, serving, silver, training
+from barflow.plans import backfill, etl, serving, silver, training
 from barflow.session import new_run_dir
 from barflow.sources import events as event_bars
 from barflow.sources import payloads
@@ -204,6 +204,17 @@ def rebuild_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.rebuild_history(spark, responses(spark, tables_dir), new_run_dir(spark, "rebuild_history"))
 
 
+def merge_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History with the landed bars merged in, and labels and features over the merged series."""
+    return etl.merge_history(spark, history(spark, tables_dir), bars(spark, tables_dir), new_run_dir(spark, "merge_history"))
+
+
+def backfill_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests for the minutes that no response delivered complete."""
+    stage = _staging(spark, new_run_dir(spark, "backfill_plan"))
+    return backfill.backfill_plan(stage(backfill.received_minutes(responses(spark, tables_dir))))
+
+
 def conform_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History in the declared table's names, types and column order."""
     return etl.conform_history(history(spark, tables_dir))
@@ -492,6 +503,12 @@ def score_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.score_valid(pipeline, validated).select("request_id", "prediction")
 
 
+def label_repair_study_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test errors of a model trained on stored labels and fills, and of one trained on recomputed values."""
+    stage = _staging(spark, new_run_dir(spark, "label_repair_study"))
+    return training.label_repair_study(spark, history(spark, tables_dir), stage)
+
+
 def latest_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every symbol's price ten minutes ahead, from its newest landed bars."""
     return serving.latest_forecast(_served_pipeline(spark, tables_dir, "latest_forecast"), bars(spark, tables_dir))

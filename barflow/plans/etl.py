@@ -5,7 +5,7 @@ rerun after a stop neither loses nor repeats work:
 
 * each run of the scheduled ETL lists the fetches that it has handled, and
   its Bronze, quarantine, Silver and history rows count from its commit on;
-* a rebuild of the history takes the place of the one before when it is complete;
+* a rebuilt or merged history takes the place of the one before when it is complete;
 * the idempotent history append only adds (symbol, minute) keys that history
   does not hold yet.
 """
@@ -81,16 +81,21 @@ def scheduled_etl(spark: SparkSession, responses: DataFrame, workspace: str) ->
     return read_parts(spark, f"{workspace}/history", committed_runs(spark, f"{workspace}/runs"), schemas.FETCH_SILVER)
 
 
+def received_bars(responses: DataFrame) -> DataFrame:
+    """Accepted bars that have a time, with the ``fetched_at`` of their response."""
+    received = accepted_bars(responses).filter(F.col("open_time").isNotNull())
+    return received.join(responses.select("fetch_id", "fetched_at"), "fetch_id")
+
+
 def last_versions(responses: DataFrame) -> DataFrame:
     """The bar that counts for each minute of a symbol: the last one received, its nulls included.
 
     Last means the response with the greatest ``fetched_at``, then ``fetch_id``, and within it the
     last element.  Bars without a time are left out.
     """
-    received = accepted_bars(responses).filter(F.col("open_time").isNotNull())
-    received = received.join(responses.select("fetch_id", "fetched_at"), "fetch_id")
     last = F.max_by(F.struct(*schemas.BAR_VALUES), F.struct("fetched_at", "fetch_id", "element_index"))
-    return received.groupBy("symbol", "open_time").agg(last.alias("bar")).select("symbol", "open_time", "bar.*")
+    bars = received_bars(responses).groupBy("symbol", "open_time").agg(last.alias("bar"))
+    return bars.select("symbol", "open_time", "bar.*")
 
 
 def rebuild_history(spark: SparkSession, responses: DataFrame, workspace: str) -> DataFrame:
@@ -117,10 +122,54 @@ def rebuild_history(spark: SparkSession, responses: DataFrame, workspace: str) -
 
 def rebuilt_history(spark: SparkSession, workspace: str) -> DataFrame:
     """The latest complete rebuild of the history; without one, no rows."""
-    run, schema = latest_run(spark, f"{workspace}/versions"), schemas.SILVER
+    return _latest_history(spark, workspace, schemas.SILVER)
+
+
+def _latest_history(spark: SparkSession, workspace: str, schema: StructType) -> DataFrame:
+    run = latest_run(spark, f"{workspace}/versions")
     return spark.read.schema(schema).parquet(f"{workspace}/history/run={run}") if run else spark.createDataFrame([], schema)
 
 
+def merged_bars(history: DataFrame, landed: DataFrame) -> DataFrame:
+    """One bar per symbol and minute of either table, with the ``id`` of the stored row, or none if the minute is new.
+
+    A landed bar replaces the stored one whole, its nulls included.  Of several landed ones the last
+    counts, by ``ingested_at`` and ``fetch_id``; of several stored ones that with the greatest ``id``.
+    """
+    keys, bar = ["symbol", "open_time"], F.struct(*schemas.BAR_VALUES).alias("bar")
+    none = F.lit(None).cast("bigint").alias("id")
+    version = lambda *parts: F.struct(*[part.alias(name) for name, part in zip(("landed", "at", "number"), parts, strict=True)])
+    stored = history.select(*keys, "id", version(F.lit(False), F.lit(None).cast("timestamp"), F.col("id")).alias("version"), bar)
+    new = landed.select(*keys, none, version(F.lit(True), F.col("ingested_at"), F.col("fetch_id")).alias("version"), bar)
+    merged = stored.unionByName(new).groupBy(*keys).agg(F.max("id").alias("id"), F.max_by("bar", "version").alias("bar"))
+    return merged.select("id", *keys, "bar.*")
+
+
+def merge_history(spark: SparkSession, history: DataFrame, landed: DataFrame, workspace: str) -> DataFrame:
+    """Bring late and revised bars into the history, and put the result in place of the history before.
+
+    Labels and features are computed anew over each symbol's merged series, since a bar that joins or changes moves
+    those of up to ten rows on either side.  Nothing is filled, and rows whose label is not known yet stay.  Stored
+    minutes keep their ids; new ones are numbered after the greatest, by time and symbol, so a repeated merge gives the
+    same rows.  Readers see the earlier version until the new one is complete.
+    """
+    run = new_run()
+    bars = write_part(merged_bars(history, landed), f"{workspace}/bars", run)
+    last_id = bars.agg(F.max("id")).first()[0] or 0
+    is_new = F.col("id").isNull()
+    numbered = row_numbers(bars.filter(is_new), "open_time", ["symbol"], name="__n")
+    numbered = numbered.withColumn("id", F.col("__n") + F.lit(last_id)).drop("__n")
+    rows = silver_features(bars.filter(~is_new).unionByName(numbered), order=["open_time"])
+    write_part(rows.select(*schemas.HISTORY_COLUMNS), f"{workspace}/history", run)
+    commit_run(spark, f"{workspace}/versions", run)
+    return merged_history(spark, workspace)
+
+
+def merged_history(spark: SparkSession, workspace: str) -> DataFrame:
+    """The history after the latest complete merge; without one, no rows."""
+    return _latest_history(spark, workspace, schemas.SILVER_HISTORY)
+
+
 def _with_appended(history: DataFrame, append_path: str) -> DataFrame:
     """History together with what earlier appends stored at ``append_path``."""
     spark, history = history.sparkSession, history.select(*schemas.HISTORY_COLUMNS)
@@ -268,6 +317,8 @@ __all__ = [
     "scheduled_etl",
     "rebuild_history",
     "rebuilt_history",
+    "merge_history",
+    "merged_history",
     "append_history",
     "append_history_idempotent",
     "bronze_partitioned_write",
