@@ -18,7 +18,7 @@ from barflow.ml.ridge import regression_metrics as grouped_metrics
 from barflow.operators import features as feat
 from barflow.operators import integrity, quality, reports
 from barflow.operators.sequence import row_numbers
-from barflow.plans import backfill, etl, serving, silver, training
+from barflow.plans import backfill, etl, serving, silver, studies, training
 from barflow.session import new_run_dir
 from barflow.sources import events as event_bars
 from barflow.sources import payloads
@@ -506,7 +506,12 @@ def score_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_repair_study_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test errors of a model trained on stored labels and fills, and of one trained on recomputed values."""
     stage = _staging(spark, new_run_dir(spark, "label_repair_study"))
-    return training.label_repair_study(spark, history(spark, tables_dir), stage)
+    return studies.label_repair_study(spark, history(spark, tables_dir), stage)
+
+
+def choose_feature_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean test error of each feature list over the history; the best one is refitted and saved."""
+    return studies.choose_feature_list(spark, history(spark, tables_dir), new_run_dir(spark, "choose_feature_list"))
 
 
 def latest_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

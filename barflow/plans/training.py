@@ -10,10 +10,9 @@ reports RMSE, MAE and R2 on the test set.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel
@@ -43,10 +42,8 @@ from barflow.ml.splits import (
     split_size,
     usable_rows,
 )
-from barflow.operators.features import silver_features
-from barflow.operators.integrity import greatest_per_key
 from barflow.operators.sequence import cumulative_counts, row_numbers
-from barflow.schemas import BAR_VALUES, DERIVED, HISTORY_COLUMNS, LABEL, MODEL_FEATURES
+from barflow.schemas import MODEL_FEATURES
 
 log = logging.getLogger(__name__)
 
@@ -305,15 +302,15 @@ def _instants(times) -> Column:
     return F.array(*[F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in times]).cast("array<timestamp_ntz>")
 
 
-def _segment(times) -> Column:
+def time_segment(times) -> Column:
     """How many of ``times`` are at or before the row's time."""
     return F.size(F.filter(_instants(times), lambda t: t <= F.col("open_time"))).alias("segment")
 
 
 def _split_at_cutoffs(history: DataFrame, usable: DataFrame, cutoffs: list) -> list[dict]:
     """Per cutoff, in order: rows known, usable rows, training size and the time at which the test rows begin."""
-    loaded = dict(history.groupBy(_segment(cutoffs)).count().collect())
-    known = dict(usable.groupBy(_segment(cutoffs)).count().collect())
+    loaded = dict(history.groupBy(time_segment(cutoffs)).count().collect())
+    known = dict(usable.groupBy(time_segment(cutoffs)).count().collect())
     out, n_loaded, n_usable = [], 0, 0
     for i, cutoff in enumerate(cutoffs):
         n_loaded, n_usable = n_loaded + loaded.get(i, 0), n_usable + known.get(i, 0)
@@ -341,7 +338,7 @@ def retrain_on_history(history: DataFrame, cutoffs: DataFrame | None = None, mod
     splits = _split_at_cutoffs(history, usable, instants)
 
     cuts = sorted({row["cut_time"] for row in splits if row["cut_time"]})
-    train = usable.withColumn("segment", _segment(cuts)).filter(F.col("segment") < len(cuts))
+    train = usable.withColumn("segment", time_segment(cuts)).filter(F.col("segment") < len(cuts))
     last = train.groupBy("segment").agg(F.max("open_time").alias("train_max_time"))
     parts = moments(train, ["segment"], width, "features", "label").join(last, "segment").toPandas().sort_values("segment")
     merged = dict(zip(parts["segment"], zip(running_moments(parts, width), parts["train_max_time"]), strict=True))
@@ -447,36 +444,3 @@ __all__ = [
     "walk_forward_backtest",
     "feature_drift",
 ]
-
-
-def label_repair_study(
-    spark: SparkSession, history: DataFrame, stage: Callable[[DataFrame], DataFrame], ratio=TRAIN_RATIO
-) -> DataFrame:
-    """What invented labels and fills cost: a model trained on stored values beside one trained on real ones.
-
-    Stored labels, previous closes, returns and averages were computed and mean-filled within short batches.  The real
-    ones run over each symbol's whole series, one row a minute, that with the greatest id.  Rows count if every value is
-    finite in both versions.  Both models are tested on later rows with real features and real labels.  ``stage``
-    stores the rows, which are read several times.
-    """
-    derived = [c for c in (*MODEL_FEATURES, LABEL) if c in DERIVED]
-    counted = greatest_per_key(history.select(*HISTORY_COLUMNS), ["symbol", "open_time"], ["id"])
-    series = counted.select("id", "symbol", "open_time", *BAR_VALUES, F.struct(*derived).alias("stored"))
-    rows = silver_features(series, order=["open_time"])
-    finite = lambda value: F.abs(value) < F.lit(float("inf"))
-    values = [*map(F.col, (*MODEL_FEATURES, LABEL)), *[F.col("stored")[c] for c in derived]]
-    rows = stage(rows.select("id", "symbol", "open_time", *MODEL_FEATURES, LABEL, "stored",
-                             reduce(lambda a, b: a & b, map(finite, values)).alias("usable")))
-    split = split_by_time(rows.filter("usable").drop("usable"), ratio, fail_on_empty=False)
-    check_audit(split_audit(spark, rows.count(), split).first())
-    train, test = (split.frame.filter(F.col("split") == part).withColumn("label", F.col(LABEL)) for part in ("train", "test"))
-    stored = train.withColumns({c: F.col("stored")[c] for c in derived}).withColumn("label", F.col(LABEL))
-    wrong = F.count_if(F.col("stored")[LABEL] != F.col(LABEL))
-    counts = train.agg(F.count(F.lit(1)).alias("rows"), wrong.alias("wrong")).first()
-    results = []
-    for name, known, wrong_labels in (("stored", stored, counts["wrong"]), ("real", train, 0)):
-        scaler = M.fit_scaler(known)
-        model = M.linear_regression().fit(M.as_training_input(M.with_scaled(known, scaler)))
-        metrics = metrics_row(name, M.bundle(scaler, model).transform(test), counts["rows"])
-        results.append(metrics.withColumn("wrong_labels", F.lit(wrong_labels).cast("bigint")))
-    return reduce(DataFrame.unionByName, results).select("model", "train_rows", "test_rows", "wrong_labels", "rmse", "mae", "r2")

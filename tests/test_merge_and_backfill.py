@@ -1,14 +1,13 @@
-"""Merging landed bars into the history, planning what to fetch again, and what invented labels cost."""
+"""Merging landed bars into the history, and planning what to fetch again."""
 
 import datetime as dt
-import math
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.plans import backfill, etl, training
+from barflow.plans import backfill, etl
 from bars import T0, bar, bars_frame
 
 
@@ -77,18 +76,3 @@ def test_plan_wants_each_incomplete_minute_once(spark, longest):
 
 def test_nothing_to_fetch_when_all_minutes_are_complete(spark):
     assert _plan(spark, {5: True, 6: True, 7: True}, 1000) == []
-
-
-def test_model_trained_on_invented_labels_is_worse_on_real_prices(spark):
-    price = lambda i: 100 + 10 * math.sin(i / 7) + i % 5
-    bars = bars_frame(spark, [bar("A", i, price(i)) for i in range(700)])
-    workspace = tempfile.mkdtemp(prefix="barflow-study-")
-    real = etl.merge_history(spark, _history(spark, []), bars, workspace)
-    invented = real.withColumn("close_t_plus_10", F.when(F.col("id") % 3 == 0, 150.0).otherwise(F.col("close_t_plus_10")))
-    keep = lambda rows: rows.persist()
-    same = {r.model: r for r in training.label_repair_study(spark, real, keep).collect()}
-    assert same["stored"][1:] == same["real"][1:] and same["real"].wrong_labels == 0
-    study = {r.model: r for r in training.label_repair_study(spark, invented, keep).collect()}
-    assert study["real"].wrong_labels == 0 and study["stored"].rmse > 2 * study["real"].rmse
-    assert study["real"].rmse == pytest.approx(same["real"].rmse)
-    assert abs(study["stored"].wrong_labels - study["stored"].train_rows / 3) <= 1
