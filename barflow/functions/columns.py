@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +32,11 @@ def simple_return(close, prev_close) -> Column:
     return F.try_divide(col(close) - col(prev_close), col(prev_close))
 
 
+def all_finite(values: Iterable[Column]) -> Column:
+    """Whether no value is NULL, NaN or infinite."""
+    return reduce(lambda a, b: a & b, [F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)) for v in values])
+
+
 def epoch_ms_to_ntz(ms) -> Column:
     """Epoch milliseconds as a zone-less timestamp of UTC wall time, milliseconds kept.
 

@@ -617,10 +617,25 @@ def stream_feature_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = paths.table("landing")
     for _ in stream_feat.land_in_order(bars(spark, tables_dir), landing, parts=4):
         landed = spark.readStream.schema(schemas.KLINE_BARS).parquet(landing)
-        run_available(stream_feat.start_feature_rows(spark, landed, paths))
+        run_available(stream_feat.start_feature_rows(landed, paths))
     return stream_feat.feature_rows(spark, paths)
 
 
+def stream_model_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served model's errors per symbol and day; bars land in four parts, and the stream restarts after each."""
+    from barflow.streaming import features as stream_feat
+    from barflow.streaming import metrics
+    from barflow.streaming.ingest import StreamPaths, run_available
+
+    pipeline = _served_pipeline(spark, tables_dir, "stream_model_metrics")
+    paths = StreamPaths(new_run_dir(spark, "stream_model_metrics"))
+    landing = paths.table("landing")
+    for _ in stream_feat.land_in_order(bars(spark, tables_dir), landing, parts=4):
+        landed = spark.readStream.schema(schemas.KLINE_BARS).parquet(landing)
+        run_available(metrics.start_model_metrics(landed, pipeline, paths))
+    return metrics.model_metrics(spark, paths)
+
+
 def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests answered and logged as they arrive, each exactly once."""
     from barflow.streaming import scoring

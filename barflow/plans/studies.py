@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import all_finite
 from barflow.ml import models as M
 from barflow.ml.ridge import (
     MODEL_COLUMNS,
@@ -35,11 +36,6 @@ FEATURE_LISTS = {
 PERIODS = 4
 
 
-def _all_finite(values: Iterable[Column]) -> Column:
-    """Whether no value is NULL, NaN or infinite."""
-    return reduce(lambda a, b: a & b, [F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)) for v in values])
-
-
 def _period_starts(usable: DataFrame, periods: int) -> list:
     """Times of the rows that end the first, second, ... of ``periods + 1`` equal shares."""
     counts = cumulative_counts(usable, "open_time").persist()
@@ -75,7 +71,7 @@ def choose_feature_list(
     count.  The saved pipeline takes the place of the one before, see :func:`chosen_pipeline`.
     """
     run, names = new_run(), sorted({c for features in lists.values() for c in features})
-    usable = history.filter(_all_finite(map(F.col, (*names, LABEL)))).select("open_time", *names, F.col(LABEL).alias("label"))
+    usable = history.filter(all_finite(map(F.col, (*names, LABEL)))).select("open_time", *names, F.col(LABEL).alias("label"))
     usable = write_part(usable, f"{workspace}/rows", run)
     rows = usable.withColumn("segment", time_segment(_period_starts(usable, periods)))
     width = len(names)
@@ -125,7 +121,7 @@ def label_repair_study(
     rows = silver_features(series, order=["open_time"])
     values = [*map(F.col, (*MODEL_FEATURES, LABEL)), *[F.col("stored")[c] for c in derived]]
     rows = stage(rows.select("id", "symbol", "open_time", *MODEL_FEATURES, LABEL, "stored",
-                             _all_finite(values).alias("usable")))
+                             all_finite(values).alias("usable")))
     split = split_by_time(rows.filter("usable").drop("usable"), ratio, fail_on_empty=False)
     check_audit(split_audit(spark, rows.count(), split).first())
     train, test = (split.frame.filter(F.col("split") == part).withColumn("label", F.col(LABEL)) for part in ("train", "test"))

@@ -15,7 +15,7 @@ and replaces them whole, so replaying it after a failure changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,11 +135,12 @@ def settle_rows(
 
     A bar ``settles`` when the tenth bar after it is too old for any row that may still land
     to count.  Bars that settle in this batch have ``given`` false.  The bars to keep for the
-    next batch have ``needed`` true.
+    next batch have ``needed`` true.  ``open_bars`` says which columns of a bar are kept.
     """
     landed = batch.groupBy("symbol", "ingested_at").agg(F.max("open_time").alias("max_open_time"))
     landings = landings.unionByName(landed)
-    timely = mark_late(batch.select(*COUNTED_COLUMNS), landings, allowed_lateness_minutes).filter(~F.col("late")).drop("late")
+    landed_columns = [c for c in open_bars.columns if c != "given"]
+    timely = mark_late(batch.select(*landed_columns), landings, allowed_lateness_minutes).filter(~F.col("late")).drop("late")
     bars = open_bars.unionByName(timely.withColumn("given", F.lit(False)))
     values = [c for c in bars.columns if c not in ("symbol", "open_time")]
     last = F.max_by(F.struct(*values), F.struct("ingested_at", "fetch_id")).alias("__bar")
@@ -159,45 +160,66 @@ def settle_rows(
     return rows.drop("__tenth", "__later", "__final"), landings
 
 
-def start_feature_rows(
-    spark: SparkSession, bars: DataFrame, paths: StreamPaths, allowed_lateness_minutes: int = 60, available_now: bool = True
+def start_settling(
+    bars: DataFrame,
+    paths: StreamPaths,
+    name: str,
+    take: Callable[[DataFrame, int], None],
+    prices: Sequence[str] = (),
+    allowed_lateness_minutes: int = 60,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each bar's features to a table once, as soon as no later bar can change them.
+    """Hand each bar with a label to ``take`` once, with its features, as soon as no later bar can change them.
+
+    ``take`` gets the bars that settle in a micro-batch and the batch's number; for the same number it
+    must leave the same result however often it is called.  ``prices`` names columns that the bars carry besides.
 
     Between batches the stream keeps, per symbol, the bars of about the last hour and the
     twenty before them, however long the series is.  Two copies of that state take turns: a batch
     reads the one that the batch before it wrote and replaces the other, so a batch
-    that is run again starts from the same state and writes the same rows.  Bars must arrive in order of
+    that is run again starts from the same state and gives the same bars.  Bars must arrive in order of
     landing from batch to batch; within a batch any order will do.
     """
+    spark = bars.sparkSession
+    open_bars = ", ".join([_OPEN_BARS, *[f"{price} double" for price in prices]])
 
-    def state(batch_id: int, name: str) -> str:
-        return paths.table(f"{name}_{batch_id % 2}")
+    def state(batch_id: int, table: str) -> str:
+        return paths.table(f"{name}_{table}_{batch_id % 2}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = lambda name, schema: (
-            spark.read.schema(schema).parquet(state(batch_id - 1, name)) if batch_id else spark.createDataFrame([], schema)
-        )
-        rows, landings = settle_rows(
-            batch, stored("open_bars", _OPEN_BARS), stored("last_landings", _LANDINGS), allowed_lateness_minutes
+        stored = lambda table, schema: (
+            spark.read.schema(schema).parquet(state(batch_id - 1, table)) if batch_id else spark.createDataFrame([], schema)
         )
+        before = stored("open_bars", open_bars)
+        rows, landings = settle_rows(batch, before, stored("last_landings", _LANDINGS), allowed_lateness_minutes)
         rows = rows.persist()
         try:
-            settled = rows.filter("settles and not given and close_t_plus_10 is not null")
-            write_batch(_feature_columns(settled), batch_id, paths.table("feature_rows"))
+            take(rows.filter("settles and not given and close_t_plus_10 is not null"), batch_id)
             kept = rows.filter("needed").withColumn("given", F.col("given") | F.col("settles"))
-            columns = [*COUNTED_COLUMNS, "given"]
-            kept.select(*columns).write.mode("overwrite").parquet(state(batch_id, "open_bars"))
+            kept.select(*before.columns).write.mode("overwrite").parquet(state(batch_id, "open_bars"))
             landings.write.mode("overwrite").parquet(state(batch_id, "last_landings"))
         finally:
             rows.unpersist()
 
-    writer = bars.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("feature_rows"))
+    writer = bars.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def start_feature_rows(
+    bars: DataFrame, paths: StreamPaths, allowed_lateness_minutes: int = 60, available_now: bool = True
+) -> StreamingQuery:
+    """Append each bar's features to a table once, as soon as no later bar can change them."""
+
+    def append(settled: DataFrame, batch_id: int) -> None:
+        write_batch(_feature_columns(settled), batch_id, paths.table("feature_rows"))
+
+    return start_settling(
+        bars, paths, "feature_rows", append, allowed_lateness_minutes=allowed_lateness_minutes, available_now=available_now
+    )
+
+
 def feature_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """All rows that :func:`start_feature_rows` has given out."""
     return spark.read.parquet(paths.table("feature_rows")).drop(BATCH)

@@ -4,6 +4,7 @@ import random
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from barflow import expected, jobs, schemas
 from barflow.operators import reports
 from barflow.plans import serving, training
 from barflow.streaming import features as stream_features
-from barflow.streaming import ingest
+from barflow.streaming import ingest, metrics
 from rows import compare
 from test_training_runs import NumpyFit
 
@@ -88,8 +89,52 @@ def test_feature_rows_are_given_out_once_from_a_shuffled_table(spark, odd, parts
     landing, before = paths.table("landing"), set()
     for _ in stream_features.land_in_order(jobs.bars(spark, folder), landing, parts):
         landed = spark.readStream.schema(schemas.KLINE_BARS).parquet(landing)
-        ingest.run_available(stream_features.start_feature_rows(spark, landed, paths))
+        ingest.run_available(stream_features.start_feature_rows(landed, paths))
         rows = set(map(str, stream_features.feature_rows(spark, paths).collect()))
         assert before <= rows
         before = rows
     assert not compare(stream_features.feature_rows(spark, paths), odd, expected.load("stream_feature_rows"))
+
+
+def _errors_of_settled_bars(bars: pd.DataFrame) -> dict:
+    """Forecasts of :class:`_Sum` and their errors, from the whole table at once."""
+    errors = []
+    for symbol, rows in bars.sort_values(["ingested_at", "fetch_id"]).groupby("symbol"):
+        newest = rows.groupby("ingested_at")["open_time"].max().cummax().shift()
+        limit = newest - pd.Timedelta(minutes=60)
+        timely = rows[~(rows["open_time"] < rows["ingested_at"].map(limit))]
+        counted = timely.drop_duplicates("open_time", keep="last").sort_values("open_time").reset_index(drop=True)
+        for i in range(len(counted) - 10):
+            if not counted["open_time"][i + 10] < limit.iloc[-1]:
+                break
+            row, closes, price = counted.loc[i], counted["close"][max(i - 10, 0) : i], counted["close"][i + 10]
+            last = closes.iloc[-1] if len(closes) else np.nan
+            change = (row.close - last) / last if last else np.nan
+            inputs = [closes.iloc[-5:].mean(), row.high, row.low, row.open, row.close, closes.mean(), last, change]
+            if np.isfinite([*inputs, price]).all():
+                errors.append((symbol, row.open_time.date(), sum(inputs) - price, row.close - price))
+    table = pd.DataFrame(errors, columns=["symbol", "day", "error", "naive"])
+    root = lambda e: np.sqrt((e**2).mean())
+    return {key: (len(e), root(e["error"]), e["error"].abs().mean(), root(e["naive"])) for key, e in table.groupby(["symbol", "day"])}
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_model_metrics_grow_as_bars_settle(spark, odd, parts):
+    """The stream restarts after every part, and gets the errors of forecasting the whole table at once."""
+    bars = jobs.bars(spark, odd)
+    paths = ingest.StreamPaths(tempfile.mkdtemp(prefix="barflow-stream-"))
+    assert metrics.model_metrics(spark, paths).count() == 0
+    landing, counts = paths.table("landing"), [0]
+    for _ in stream_features.land_in_order(bars, landing, parts):
+        landed = spark.readStream.schema(schemas.KLINE_BARS).parquet(landing)
+        ingest.run_available(metrics.start_model_metrics(landed, _Sum(), paths))
+        found = {(r.symbol, r.day): tuple(r)[2:] for r in metrics.model_metrics(spark, paths).collect()}
+        counts.append(sum(r[0] for r in found.values()))
+    assert counts == sorted(counts) and counts[-1] > 0
+    # In pandas NaN means null, which averages skip; infinity spoils them as NaN does in Spark.
+    prices = {c: F.when(F.isnan(c), float("inf")).otherwise(F.col(c)) for c in ("open", "high", "low", "close")}
+    expected_errors = _errors_of_settled_bars(bars.withColumns(prices).toPandas())
+    assert found.keys() == expected_errors.keys()
+    for key, values in expected_errors.items():
+        assert found[key] == pytest.approx(values)
+        assert found[key][2] <= found[key][1]
