@@ -338,8 +338,8 @@ def orphan_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every signup request; created users are appended to a user table."""
     requests = read_table(spark, tables_dir, "signup_requests")
-    outcomes = integrity.register_users(requests, users(spark, tables_dir))
     path = new_run_dir(spark, "register_users")
+    outcomes = integrity.register_users(requests, users(spark, tables_dir), _staging(spark, path))
     outcomes.write.mode("overwrite").parquet(f"{path}/outcomes")
     stored = spark.read.parquet(f"{path}/outcomes")
     integrity.created_users(stored, requests).write.mode("append").parquet(f"{path}/app_users")
@@ -460,8 +460,9 @@ def notebook_training_run_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def per_symbol_linear_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "per_symbol_linear_models") + "/models"
-    return training.per_key_linear_models(history(spark, tables_dir), ["symbol"], model_path=path)
+    """A model of its own for every symbol, with its test metrics."""
+    path = new_run_dir(spark, "per_symbol_linear_models")
+    return training.per_key_linear_models(history(spark, tables_dir), ["symbol"], _staging(spark, path), f"{path}/models")
 
 
 def retrain_on_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ Everything works per key as well (``keys=("symbol",)``), one split per key.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -256,10 +256,13 @@ def approx_split_cut(usable: DataFrame, ratio=TRAIN_RATIO, accuracy: int = 10_00
 # ---------------------------------------------------------------- per-key splits
 
 
-def split_by_time_per_key(usable: DataFrame, keys: Sequence[str], ratio=TRAIN_RATIO) -> tuple[DataFrame, DataFrame]:
+def split_by_time_per_key(
+    usable: DataFrame, keys: Sequence[str], stage: Callable[[DataFrame], DataFrame], ratio=TRAIN_RATIO
+) -> tuple[DataFrame, DataFrame]:
     """A separate chronological split for every key.
 
-    Returns the rows with ``split`` and a table of ``keys, usable_rows, k, cut_time``.
+    Returns the rows with ``split`` and a table of ``keys, usable_rows, k, cut_time``, both
+    stored by ``stage``, so that later steps do not split again.
     """
     keys = list(keys)
     r = _ratio_fraction(ratio)
@@ -272,14 +275,14 @@ def split_by_time_per_key(usable: DataFrame, keys: Sequence[str], ratio=TRAIN_RA
         .groupBy(*keys)
         .agg(F.min("open_time").alias("cut_time"))
     )
-    table = sizes.join(cuts, keys, "left")
+    table = stage(sizes.join(cuts, keys, "left"))
     frame = usable.join(table.select(*keys, "cut_time"), keys, "left").withColumn(
         "split",
         F.when(F.col("cut_time").isNull(), F.lit(None).cast("string"))
         .when(F.col("open_time") < F.col("cut_time"), "train")
         .otherwise("test"),
     ).drop("cut_time")
-    return frame, table
+    return stage(frame), table
 
 
 def audit_per_key(loaded: DataFrame, frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.sequence import row_numbers
+from barflow.operators.sequence import numbered_by_task, with_task_places
 
 MAX_USERNAME = 50
 
@@ -23,13 +23,14 @@ def orphan_predictions(log: DataFrame, users: DataFrame) -> DataFrame:
     return no_user.unionByName(unknown)
 
 
-def register_users(requests: DataFrame, users: DataFrame) -> DataFrame:
+def register_users(requests: DataFrame, users: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Outcome of each signup request taken in (requested_at, request_id) order.
 
     'invalid' for a NULL name or one longer than 50 characters; 'exists' when
     a user, or an earlier request, already holds the exact name; otherwise
     'created' with a new id above every existing id.  Names compare exactly.
-    New ids number the created names by their request order.
+    New ids number the created names by their request order.  ``stage`` stores these names
+    once sorted; the place of a name in its part of that table then gives its id.
     """
     valid = F.col("username").isNotNull() & (F.char_length("username") <= MAX_USERNAME)
     invalid = requests.filter(~valid | F.col("username").isNull()).select(
@@ -43,16 +44,10 @@ def register_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
     fresh = matched.filter(F.col("__existing_id").isNull()).drop("__existing_id")
     first = fresh.groupBy("username").agg(F.min(F.struct("requested_at", "request_id")).alias("__first"))
-    creators = first.select(
-        "username",
-        F.col("__first.requested_at").alias("requested_at"),
-        F.col("__first.request_id").alias("creator_request_id"),
-    )
+    in_order = with_task_places(first.orderBy("__first")).withColumn("creator_request_id", F.col("__first.request_id"))
     base = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = row_numbers(creators, "requested_at", ["creator_request_id"], name="__n").select(
-        "username", "creator_request_id", "requested_at", (F.col("__n") + F.lit(base)).alias("new_id")
-    )
-    new_names = fresh.join(numbered.select("username", "creator_request_id", "new_id"), "username").select(
+    numbered = numbered_by_task(stage(in_order.drop("__first")), base + 1, "new_id")
+    new_names = fresh.join(numbered, "username").select(
         "request_id",
         "username",
         F.when(F.col("request_id") == F.col("creator_request_id"), F.lit("created"))

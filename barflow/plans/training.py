@@ -10,7 +10,7 @@ reports RMSE, MAE and R2 on the test set.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -249,24 +249,24 @@ def notebook_training_run(spark: SparkSession, silver: DataFrame, out_dir: str,
 PER_KEY_COLUMNS = ["loaded_rows", "usable_rows", "train_rows", "test_rows", "status", "rmse", "mae", "r2"]
 
 
-def per_key_linear_models(history: DataFrame, keys: Sequence[str], model_path: str | None = None) -> DataFrame:
+def per_key_linear_models(
+    history: DataFrame, keys: Sequence[str], stage: Callable[[DataFrame], DataFrame], model_path: str
+) -> DataFrame:
     """For every key: its own time split, audit, scaler, ridge model and test metrics.
 
-    Keys do not affect one another.  Models of keys that pass the audit are
-    written as one table row each to ``model_path``.
+    Keys do not affect one another.  ``stage`` stores the split rows once for all later steps.
+    Models of keys that pass the audit are written as one table row each to ``model_path``.
     """
     keys = list(keys)
     width = len(MODEL_FEATURES)
     loaded = history.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("loaded_rows"))
     usable = usable_rows(history, MODEL_FEATURES).select(*keys, "id", "open_time", "features", "label")
-    frame, table = split_by_time_per_key(usable, keys)
+    frame, table = split_by_time_per_key(usable, keys, stage)
     audit = audit_per_key(loaded, frame, table, keys)
     passing = audit.filter(~F.col("status").isin(*FAILURE_STATUSES)).select(*keys)
     train = frame.filter(F.col("split") == "train").join(passing, keys, "left_semi")
-    models = fit_grouped_ridge(train, keys, width)
-    if model_path:
-        models.write.mode("overwrite").parquet(model_path)
-        models = models.sparkSession.read.parquet(model_path)
+    fit_grouped_ridge(train, keys, width).write.mode("overwrite").parquet(model_path)
+    models = history.sparkSession.read.parquet(model_path)
     test = frame.filter(F.col("split") == "test")
     metrics = regression_metrics(grouped_predictions(test, models, keys), keys)
     return audit.join(metrics.drop("rows"), keys, "left").select(

@@ -24,12 +24,18 @@ def test_scheduled_etl_rerun_adds_nothing(spark, odd):
 def test_register_users_replay_creates_nobody(spark, odd):
     requests = read_table(spark, odd, "signup_requests")
     users = read_table(spark, odd, "app_users")
-    outcomes = integrity.register_users(requests, users)
+
+    def stage(df):
+        path = tempfile.mkdtemp(prefix="barflow-users-")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    outcomes = integrity.register_users(requests, users, stage)
     created = integrity.created_users(outcomes, requests)
     assert created.count() == outcomes.filter("outcome = 'created'").count()
     assert created.select("id").distinct().count() == created.count()
     assert created.agg(F.min("id")).first()[0] > users.agg(F.max("id")).first()[0]
-    replay = integrity.register_users(requests, users.unionByName(created))
+    replay = integrity.register_users(requests, users.unionByName(created), stage)
     assert replay.filter("outcome = 'created'").count() == 0
 
 
