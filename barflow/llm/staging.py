@@ -12,7 +12,10 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in shared storage and read it back, which cuts its lineage."""
+    """Write ``df`` to a fresh folder in shared storage and read it back, which cuts its lineage.
+
+    The folder goes when the driver's process ends, so save a result that is to outlive it.
+    """
     return staged_for_now(df, name)[0]
 
 
@@ -31,9 +34,12 @@ def staged_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], No
     finally:
         spark.conf.set(_CLEANUP, before)
 
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    storage.deleteOnExit(folder)
+
     def remove() -> None:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        storage.delete(folder, True)
 
     return spark.read.schema(df.schema).parquet(path), remove
 
