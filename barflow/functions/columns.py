@@ -65,7 +65,9 @@ def only_json_value(text, value_type: str) -> Column:
     """
     in_array = F.from_json(F.concat(F.lit('{"v":['), col(text), F.lit("]}")), f"v array<{value_type}>")["v"]
     in_object = F.from_json(F.concat(F.lit('{"v":'), col(text), F.lit(',"whole":1}')), "whole int")["whole"]
-    return F.when((F.size(in_array) == 1) & (in_object == 1), F.get(in_array, 0))
+    # Naming the parsed array twice would parse it twice.
+    alone = F.get(F.filter(F.array(in_array), lambda values: F.size(values) == 1), 0)
+    return F.when(in_object == 1, F.get(alone, 0))
 
 
 def is_decimal_text(text) -> Column:
