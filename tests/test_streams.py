@@ -4,9 +4,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from barflow import expected, schemas
+from barflow import expected, jobs, schemas
 from barflow.streaming import features as stream_features
 from barflow.streaming import ingest
 from rows import compare
@@ -173,3 +174,22 @@ def test_scoring_stream_answers_every_request_once(spark, sf001):
     assert logged.select("id").distinct().count() == logged.count()
     assert logged.agg(F.min("id")).first()[0] > log.agg(F.max("id")).first()[0]
     assert scored.join(logged, scored.prediction_id == logged.id).count() == scored.count()
+
+
+def _in_folders(tables_dir):
+    """The tables of ``tables_dir``, each as a folder of two files, as Spark writes them."""
+    out = tempfile.mkdtemp(prefix="barflow-tables-")
+    for name in ("kline_bars", "fetch_responses", "silver_history", "app_users", "prediction_requests", "prediction_log"):
+        os.mkdir(os.path.join(out, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
+        half = table.num_rows // 2
+        for i, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, os.path.join(out, f"{name}.parquet", f"part-{i}.parquet"))
+    return out
+
+
+@pytest.mark.parametrize("name", [
+    "stream_bar_dedup", "stream_daily_volume", "stream_hourly_close", "stream_bronze_ingest",
+])
+def test_tables_stored_as_folders_are_streamed_whole(spark, odd, name):
+    assert not compare(getattr(jobs, f"{name}_job")(spark, _in_folders(odd)), odd, expected.load(name))
