@@ -194,3 +194,9 @@ def _in_folders(tables_dir):
 ])
 def test_tables_stored_as_folders_are_streamed_whole(spark, odd, name):
     assert not compare(getattr(jobs, f"{name}_job")(spark, _in_folders(odd)), odd, expected.load(name))
+
+
+def test_requests_stored_as_a_folder_are_all_scored(spark, sf001):
+    columns = ["request_id", "status", "reason", "predicted_price"]
+    streamed = jobs.stream_scoring_job(spark, _in_folders(sf001)).select(*columns).orderBy("request_id").collect()
+    assert streamed == jobs.score_and_log_job(spark, sf001).select(*columns).orderBy("request_id").collect()
