@@ -190,7 +190,7 @@ def _in_folders(tables_dir):
 
 @pytest.mark.parametrize("name", [
     "stream_bar_dedup", "stream_daily_volume", "stream_hourly_close", "stream_bronze_ingest",
-    "stream_features",
+    "stream_features", "stream_silver_batches",
 ])
 def test_tables_stored_as_folders_are_streamed_whole(spark, odd, name):
     assert not compare(getattr(jobs, f"{name}_job")(spark, _in_folders(odd)), odd, expected.load(name))
