@@ -143,3 +143,11 @@ def test_models_beat_the_mean_on_a_learnable_series(spark):
         scored = est.fit(prep(train)).transform(prep(test))
         rmse = ridge.regression_metrics(scored).first()["rmse"]
         assert rmse < baseline
+
+
+def test_no_task_holds_more_of_the_training_rows_as_these_grow(spark, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 500)
+    for n in (500, 20_000):
+        rows = spark.range(n).coalesce(1).selectExpr("id", "array(double(id)) features_scaled", "double(id) label")
+        tasks = M.as_tree_input(rows, "id").rdd.map(lambda r: r.label).glom().collect()
+        assert max(map(len, tasks)) < 700 and sorted(sum(tasks, [])) == list(range(n))
