@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -143,3 +145,16 @@ def test_pipeline_on_an_empty_table(spark):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{source}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_counting_tokens_starts_no_threads():
+    script = """if True:
+        import os, sys
+        from barflow.llm.token_counts import TokenCounter
+        counter = TokenCounter(open(sys.argv[1], encoding="utf-8").read())
+        before = len(os.listdir("/proc/self/task"))
+        counter.count(" ".join(map(str, range(5000))))
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    done = subprocess.run([sys.executable, "-c", script, jobs.tokenizer_path("byte_bpe_50k.json")], capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "0"
