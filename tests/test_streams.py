@@ -200,3 +200,20 @@ def test_requests_stored_as_a_folder_are_all_scored(spark, sf001):
     columns = ["request_id", "status", "reason", "predicted_price"]
     streamed = jobs.stream_scoring_job(spark, _in_folders(sf001)).select(*columns).orderBy("request_id").collect()
     assert streamed == jobs.score_and_log_job(spark, sf001).select(*columns).orderBy("request_id").collect()
+
+
+def _partitioned(spark, tables_dir, name, column):
+    """The tables of ``tables_dir``, with table ``name`` split into one folder per value of ``column``."""
+    out = tempfile.mkdtemp(prefix="barflow-tables-")
+    for file in os.listdir(tables_dir):
+        if file != f"{name}.parquet":
+            os.symlink(os.path.join(tables_dir, file), os.path.join(out, file))
+    table = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    table.withColumn("part", F.crc32(F.col(table.columns[0]).cast("string")) % 2).write.partitionBy(column).parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("column", ["symbol", "part"])
+def test_features_of_a_partitioned_table(spark, odd, column):
+    tables = _partitioned(spark, odd, "kline_bars", column)
+    assert not compare(jobs.stream_features_job(spark, tables), odd, expected.load("stream_features"))
