@@ -217,3 +217,10 @@ def _partitioned(spark, tables_dir, name, column):
 def test_features_of_a_partitioned_table(spark, odd, column):
     tables = _partitioned(spark, odd, "kline_bars", column)
     assert not compare(jobs.stream_features_job(spark, tables), odd, expected.load("stream_features"))
+
+
+def test_requests_of_a_partitioned_table_are_all_scored(spark, sf001):
+    replies = jobs.stream_scoring_job(spark, _partitioned(spark, sf001, "prediction_requests", "part"))
+    requests = spark.read.parquet(os.path.join(sf001, "prediction_requests.parquet"))
+    answered = sorted(row.request_id for row in replies.select("request_id").collect())
+    assert answered == sorted(row.request_id for row in requests.select("request_id").collect())
