@@ -224,3 +224,9 @@ def test_requests_of_a_partitioned_table_are_all_scored(spark, sf001):
     requests = spark.read.parquet(os.path.join(sf001, "prediction_requests.parquet"))
     answered = sorted(row.request_id for row in replies.select("request_id").collect())
     assert answered == sorted(row.request_id for row in requests.select("request_id").collect())
+
+
+@pytest.mark.parametrize("column", ["symbol", "part"])
+def test_silver_of_partitioned_responses(spark, odd, column):
+    tables = _partitioned(spark, odd, "fetch_responses", column)
+    assert not compare(jobs.stream_silver_batches_job(spark, tables), odd, expected.load("stream_silver_batches"))
