Take the mean fills of a fetch from a window instead of a join

Symptom: stream_silver_batches spent most of its time parsing the same response bodies and checking the same number fields again and again.
Evidence: the plan held 8 Generate nodes and 5 sort-merge joins; every mean fill read its input twice, so each fill doubled the work below it. One stage took 88 of the JVM's CPU seconds.
Fix: impute_mean gets small_keys, which takes the means from a window over each key. fetch_silver sets it, since a fetch holds the bars of one response. Rows without a key stay unfilled, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1443 -> 466 s, shuffle 1.27 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.72 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 1194 -> 336 MB; at 6 GB of input CPU 4959 -> 1704 s, shuffle 7.59 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.39 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1241 -> 537 MB; with hot keys, at 1 GB of input CPU 1420 -> 512 s, shuffle 1.27 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.72 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 1194 -> 336 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,24 +76,31 @@ def impute_mean(
     columns: Sequence[str] | None = None,
     keys: Sequence[str] = ("symbol",),
     where: Column | None = None,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Replace nulls of numeric ``columns`` with the key's mean of non-null values.
 
     Every row counts, repeats included.  Integral means are truncated toward
     zero.  NaN in a column makes its mean NaN, so its nulls become NaN.  A
-    column without any value for a key stays null.  ``where`` restricts which
-    rows the means are taken over.
+    column without any value for a key stays null, and so do rows without a key.
+    ``where`` restricts which rows the means are taken over.
+
+    With ``small_keys``, for keys of few rows each, the means come from a window, so
+    ``df`` is computed once instead of twice and nothing is joined.
     """
     columns = list(columns) if columns is not None else numeric_columns(df, exclude=keys)
     if not columns:
         return df
-    stats = df.groupBy(*keys).agg(
-        *[
-            F.avg(F.col(c) if where is None else F.when(where, F.col(c))).alias(f"__mean_{i}")
-            for i, c in enumerate(columns)
-        ]
-    )
-    joined = _join_stats(df, stats, keys)
+    means = {
+        f"__mean_{i}": F.avg(F.col(c) if where is None else F.when(where, F.col(c))) for i, c in enumerate(columns)
+    }
+    if small_keys and keys:
+        has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+        of_key = Window.partitionBy(*keys)
+        joined = df.select("*", *[F.when(has_key, mean.over(of_key)).alias(name) for name, mean in means.items()])
+    else:
+        stats = df.groupBy(*keys).agg(*[mean.alias(name) for name, mean in means.items()])
+        joined = _join_stats(df, stats, keys)
     index = {c: i for i, c in enumerate(columns)}
     return joined.select(
         *[

@@ -48,9 +48,12 @@ def ingest_bronze(spark: SparkSession, responses: DataFrame, out_dir: str) -> Da
 
 
 def fetch_silver(bronze: DataFrame) -> DataFrame:
-    """Silver of each fetch on its own: the fetch is the whole series (scheduled rules)."""
+    """Silver of each fetch on its own: the fetch is the whole series (scheduled rules).
+
+    A fetch holds the bars of one response body, so each fits one task.
+    """
     bars = bronze.drop("element_index", "ingest_batch")
-    return bronze_to_silver(bars, keys=["fetch_id"])
+    return bronze_to_silver(bars, keys=["fetch_id"], small_keys=True)
 
 
 FETCHES = StructType([StructField("fetch_id", LongType())])

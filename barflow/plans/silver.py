@@ -26,9 +26,9 @@ from barflow.schemas import BAR_NUMERIC, SILVER_COLUMNS
 LANDING_COLUMNS = ("ignore", "fetch_id", "ingested_at")
 
 
-def clean_bars(bronze: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def clean_bars(bronze: DataFrame, keys: Sequence[str] = ("symbol",), small_keys: bool = False) -> DataFrame:
     """Bars with missing numbers filled by their key's mean, without landing metadata, equal rows once."""
-    filled = impute_mean(bronze, [c for c in BAR_NUMERIC if c in bronze.columns], list(keys))
+    filled = impute_mean(bronze, [c for c in BAR_NUMERIC if c in bronze.columns], list(keys), small_keys=small_keys)
     return filled.drop(*[c for c in LANDING_COLUMNS if c in filled.columns and c not in keys]).distinct()
 
 
@@ -36,6 +36,7 @@ def bronze_to_silver(
     bronze: DataFrame,
     keys: Sequence[str] = ("symbol",),
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Scheduled Silver rows of ``bronze``, per key, in Silver column order.
 
@@ -43,13 +44,14 @@ def bronze_to_silver(
     table is read twice (once for the means, once for the rows).  ``stage``,
     when given, materialises it once (for example by writing it to a
     staging folder and reading it back) so the scan, fill, deduplication and
-    windows run a single time.
+    windows run a single time.  Where each key has few rows, ``small_keys`` takes
+    the means without a second reading.
     """
     keys = list(keys)
-    with_features = feat.silver_features(clean_bars(bronze, keys), keys=keys)
+    with_features = feat.silver_features(clean_bars(bronze, keys, small_keys), keys=keys)
     if stage is not None:
         with_features = stage(with_features)
-    refilled = impute_mean(with_features, numeric_columns(with_features, exclude=keys), keys)
+    refilled = impute_mean(with_features, numeric_columns(with_features, exclude=keys), keys, small_keys=small_keys)
     extra = [c for c in refilled.columns if c not in SILVER_COLUMNS]
     return refilled.select(*extra, *[c for c in SILVER_COLUMNS if c in refilled.columns])
 

@@ -64,6 +64,15 @@ def test_integer_mean_fill_truncates(spark):
     assert sorted(r["n"] for r in quality.impute_mean(df, ["n"]).collect()) == [1, 1, 2]
 
 
+def test_means_of_small_keys_equal_joined_means(spark):
+    nan = float("nan")
+    rows = [(1, 1, 1.0), (1, 2, None), (1, 2, None), (1, None, 4.0), (2, 3, nan), (2, None, None), (3, None, None), (None, 5, 5.0), (None, None, None)]
+    df = spark.createDataFrame(rows, "fetch_id long, n long, x double")
+    joined, windowed = [sorted(map(repr, quality.impute_mean(df, keys=["fetch_id"], small_keys=s).collect())) for s in (False, True)]
+    assert windowed == joined
+    assert "Row(fetch_id=None, n=None, x=None)" in windowed
+
+
 def test_mode_tie_goes_to_lowest_and_null_stays_without_values(spark):
     df = spark.createDataFrame(
         [("S", "b"), ("S", "a"), ("S", None), ("S", None), ("T", None)], "symbol string, v string"

@@ -3,7 +3,8 @@
 from barflow import jobs
 from barflow.operators import features as feat
 from barflow.operators import reports
-from barflow.plans import silver
+from barflow.plans import etl, silver
+from barflow.sources.payloads import accepted_bars
 from barflow.sources.tables import read_table
 
 
@@ -18,6 +19,12 @@ def test_silver_runs_without_python_and_without_single_partition(spark, sf001):
     assert "SinglePartition" not in p
 
 
+def test_silver_of_fetches_joins_no_means(spark, sf001):
+    p = plan(etl.fetch_silver(accepted_bars(read_table(spark, sf001, "fetch_responses"))))
+    assert "Join" not in p
+    assert "SinglePartition" not in p
+
+
 def test_features_window_runs_per_symbol_and_day(spark, sf001):
     bars = feat.distinct_bars(read_table(spark, sf001, "kline_bars"))
     p = plan(feat.silver_features(bars))
