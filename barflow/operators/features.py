@@ -68,6 +68,7 @@ def silver_features(
     horizon: int = HORIZON,
     short: int = SHORT_MA,
     long: int = LONG_MA,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Add the six Silver columns in their table order.
 
@@ -75,6 +76,7 @@ def silver_features(
     previous row's close; ``return`` the simple return against it; ``MA_5`` and
     ``MA_10`` the means of the previous ``short`` / ``long`` closes (current row
     excluded, short frames accepted); ``taker_ratio`` the taker share of volume.
+    ``small_keys`` says that each key has few rows.
     """
     order = list(order) if order is not None else bar_order(df, keys=keys)
     feats = [
@@ -83,7 +85,7 @@ def silver_features(
         moving_average_feature(short, "MA_5"),
         moving_average_feature(long, "MA_10"),
     ]
-    out = add_sequence_features(df, list(keys), order, feats, reach=max(horizon, long, short, 1))
+    out = add_sequence_features(df, list(keys), order, feats, reach=max(horizon, long, short, 1), small_keys=small_keys)
     cols = [c for c in df.columns]
     return out.select(
         *cols,

@@ -44,11 +44,11 @@ def bronze_to_silver(
     table is read twice (once for the means, once for the rows).  ``stage``,
     when given, materialises it once (for example by writing it to a
     staging folder and reading it back) so the scan, fill, deduplication and
-    windows run a single time.  Where each key has few rows, ``small_keys`` takes
-    the means without a second reading.
+    windows run a single time.  Where each key has few rows, ``small_keys`` does
+    the same in one pass, without staging.
     """
     keys = list(keys)
-    with_features = feat.silver_features(clean_bars(bronze, keys, small_keys), keys=keys)
+    with_features = feat.silver_features(clean_bars(bronze, keys, small_keys), keys=keys, small_keys=small_keys)
     if stage is not None:
         with_features = stage(with_features)
     refilled = impute_mean(with_features, numeric_columns(with_features, exclude=keys), keys, small_keys=small_keys)

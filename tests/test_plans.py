@@ -19,8 +19,9 @@ def test_silver_runs_without_python_and_without_single_partition(spark, sf001):
     assert "SinglePartition" not in p
 
 
-def test_silver_of_fetches_joins_no_means(spark, sf001):
+def test_silver_of_fetches_reads_its_input_once_and_joins_no_means(spark, sf001):
     p = plan(etl.fetch_silver(accepted_bars(read_table(spark, sf001, "fetch_responses"))))
+    assert p.count("FileScan") == p.count("Exchange") == 1
     assert "Join" not in p
     assert "SinglePartition" not in p
 

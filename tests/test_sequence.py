@@ -52,6 +52,18 @@ def test_bucketed_windows_with_hourly_buckets(spark):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
 
 
+def test_one_window_per_small_key_equals_bucketed_windows(spark):
+    df = _series(spark, seed=13)
+    without_key = df.filter("symbol = 'C'").withColumn("symbol", F.lit(None).cast("string"))
+    without_time = df.filter("symbol = 'B'").limit(12).withColumn("open_time", F.lit(None).cast("timestamp_ntz"))
+    df = df.unionByName(without_key).unionByName(without_time).localCheckpoint()
+    bucketed, whole = [
+        add_sequence_features(df, ["symbol"], ["open_time", "tie", "close"], FEATURES, reach=10, small_keys=s).collect()
+        for s in (False, True)
+    ]
+    assert sorted(map(repr, whole)) == sorted(map(repr, bucketed))
+
+
 def test_row_numbers_equal_a_global_row_number(spark):
     df = _series(spark).withColumn("id", F.monotonically_increasing_id())
     got = {r["id"]: r["time_index"] for r in row_numbers(df, "open_time", ["id"]).collect()}
