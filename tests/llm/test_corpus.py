@@ -21,6 +21,7 @@ from barflow.llm import (
     line_dedup,
     pieces,
     simhash,
+    skew,
     substring_dedup,
     token_counts,
     url_filter,
@@ -52,7 +53,9 @@ def texts():
     return out + [out[0], out[0], _text(rng, 9) + shared, shared + _text(rng, 30), shared + shared, out[3].replace("the", "her"), *ODD]
 
 
-def test_repeated_strings_match_brute_force(spark, texts):
+@pytest.mark.parametrize("rows_of_common_key", [4096, 1])
+def test_repeated_strings_match_brute_force(spark, texts, rows_of_common_key, monkeypatch):
+    monkeypatch.setattr(skew, "_EASY", rows_of_common_key)
     docs = _docs(spark, texts).withColumns({"key": F.lit(1), "start": F.lit(None).cast("string")})
     found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
     seen, removed_any = set(), False
@@ -71,6 +74,14 @@ def test_repeated_strings_match_brute_force(spark, texts):
     assert removed_any and len(found) == len(texts)
 
 
+def test_runs_are_dealt_and_sorted_once(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 AS key", "id % 3 AS hash")
+    compared = substring_dedup._compared(rows)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert all(row.several and row.first == row.id % 6 for row in compared.collect())
+
+
 def test_fingerprints_and_groups_match_brute_force(spark, texts):
     rows = {r.doc_id: r for r in simhash.near_duplicates(_docs(spark, texts)).collect()}
     prints = []
